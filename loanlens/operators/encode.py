@@ -20,28 +20,40 @@ VOCABULARY_SCHEMA = "table_name string, column_name string, category string, ind
 
 def category_counts(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """(table_name, column_name, category, n_rows) for every cleaned value, null included."""
-    spark = df.sparkSession
-    if not columns:
-        return spark.createDataFrame([], "table_name string, column_name string, category string, n_rows bigint")
-    long = df.select([clean_category(c).alias(c) for c in columns]).unpivot(
-        [], list(columns), "column_name", "category"
+    return counts_of_long(long_categories(df, columns, table_name), {table_name: list(columns)})
+
+
+def long_categories(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
+    """(table_name, column_name, category) with one row per string cell of ``columns``."""
+    return (
+        df.select([clean_category(c).alias(c) for c in columns])
+        .unpivot([], list(columns), "column_name", "category")
+        .select(F.lit(table_name).alias("table_name"), "column_name", "category")
     )
-    counts = long.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n_rows"))
-    # Every column gets a missing-value category, even when it has no nulls.
+
+
+def counts_of_long(long: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """Category counts of a long table; every column also gets a missing-value category."""
+    spark = long.sparkSession
+    counts = long.groupBy("table_name", "column_name", "category").agg(F.count(F.lit(1)).alias("n_rows"))
     nulls = spark.createDataFrame(
-        [(c, None, 0) for c in columns], "column_name string, category string, n_rows bigint"
+        [(t, c, None, 0) for t, cols in columns.items() for c in cols],
+        "table_name string, column_name string, category string, n_rows bigint",
     )
     return (
         counts.unionByName(nulls)
-        .groupBy("column_name", "category")
+        .groupBy("table_name", "column_name", "category")
         .agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
-        .select(F.lit(table_name).alias("table_name"), "column_name", "category", "n_rows")
     )
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """Vocabulary rows with indicator names and positions (binary order, null last)."""
-    counts = category_counts(df, columns, table_name)
+    return vocabulary_from_counts(category_counts(df, columns, table_name))
+
+
+def vocabulary_from_counts(counts: DataFrame) -> DataFrame:
+    # One row per (column, category): the window holds a column's vocabulary, not its rows.
     w = Window.partitionBy("table_name", "column_name").orderBy(F.col("category").asc_nulls_last())
     return counts.select(
         "table_name",
@@ -143,3 +155,25 @@ def first_appearance_codes(
 
 def empty_vocabulary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VOCABULARY_SCHEMA)
+
+
+def case_unique(names: Sequence[str]) -> list[str]:
+    """Names made unique ignoring case, as storage formats require.
+
+    Later names that equal an earlier one up to case get ``__2``, ``__3``, ...
+    in order of appearance, so the result is stable for a fixed vocabulary.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        key = n.lower()
+        if key in seen:
+            seen[key] += 1
+            n = f"{n}__{seen[key]}"
+            while n.lower() in seen:
+                n = f"{n}_"
+            seen[n.lower()] = 1
+        else:
+            seen[key] = 1
+        out.append(n)
+    return out

@@ -57,6 +57,7 @@ def running_totals(
     sum_cols: Sequence[str],
     probes: int = DEFAULT_PROBES,
     with_next: bool = False,
+    uniform_max: float | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``order_cols`` order) and ``total_<c>`` per group.
 
@@ -64,20 +65,27 @@ def running_totals(
     unbounded preceding)``; ``order_cols`` should identify rows within a group.
     The first order column must be numeric; it decides the ranges. With
     ``with_next``, ``next_value`` holds the following row's first order value
-    (null on the last row of a group).
+    (null on the last row of a group). When the first order column is known
+    to be spread evenly over [0, ``uniform_max``) (a hash), ranges are cut
+    arithmetically and the sketch pass is skipped.
     """
     original = list(df.columns)
     df, g = _with_group(df, group_cols)
     o0 = order_cols[0]
     percentages = [i / probes for i in range(1, probes)]
-    bounds = df.groupBy(*g).agg(
-        F.array_distinct(
-            F.percentile_approx(col(o0).cast("double"), percentages, max(10000, probes * 20))
-        ).alias("_bounds")
-    )
-    bucketed = _bucket_of(df.join(F.broadcast(bounds), g), col(o0).cast("double"), probes).select(
-        *[col(c) for c in df.columns], "_bucket"
-    )
+    if uniform_max is not None:
+        cut = F.floor(col(o0).cast("double") / F.lit(float(uniform_max)) * F.lit(probes)).cast("int")
+        bucketed = df.select(*[col(c) for c in df.columns],
+                             F.least(F.greatest(cut, F.lit(0)), F.lit(probes - 1)).alias("_bucket"))
+    else:
+        bounds = df.groupBy(*g).agg(
+            F.array_distinct(
+                F.percentile_approx(col(o0).cast("double"), percentages, max(10000, probes * 20))
+            ).alias("_bounds")
+        )
+        bucketed = _bucket_of(df.join(F.broadcast(bounds), g), col(o0).cast("double"), probes).select(
+            *[col(c) for c in df.columns], "_bucket"
+        )
     per_bucket = bucketed.groupBy(*g, "_bucket").agg(
         *[F.sum(col(c)).alias(f"_t_{c}") for c in sum_cols], F.min(col(o0)).alias("_bmin")
     )
@@ -102,11 +110,12 @@ def running_totals(
 
 
 def row_numbers(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], probes: int = DEFAULT_PROBES
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], probes: int = DEFAULT_PROBES,
+    uniform_max: float | None = None,
 ) -> DataFrame:
     """Add ``_rank`` (0, 1, ...) in ``order_cols`` order within each group, and ``_group_rows``."""
     ones = df.withColumn("_one", F.lit(1))
-    ranked = running_totals(ones, group_cols, order_cols, ["_one"], probes)
+    ranked = running_totals(ones, group_cols, order_cols, ["_one"], probes, uniform_max=uniform_max)
     return ranked.select(
         *[col(c) for c in df.columns],
         (F.col("cum__one") - 1).alias("_rank"),

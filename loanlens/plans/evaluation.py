@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.decision import certainty, certainty_band, decision
+from loanlens.functions.decision import certainty, decision
+from loanlens.functions.decision import certainty_band as band_of
 from loanlens.operators import metrics as M
 from loanlens.plans.features import applications
 from loanlens.sources.tables import read_table
@@ -85,7 +86,7 @@ def credit_decision(spark: SparkSession, data_dir: str, threshold: float = DEFAU
     return _stand_in_decisions(spark, data_dir, threshold)
 
 
-def certainty_band_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def certainty_band(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Low, medium or high certainty of each decision."""
     d = _stand_in_decisions(spark, data_dir, threshold)
-    return d.select("SK_ID_CURR", "decision", "certainty", certainty_band("certainty").alias("band"))
+    return d.select("SK_ID_CURR", "decision", "certainty", band_of("certainty").alias("band"))

@@ -17,11 +17,13 @@ from loanlens.config import run_folder
 from loanlens.functions.columns import clean_category, col, positive_part, ratio, sentinel_to_null
 from loanlens.operators.aggregate import rollup
 from loanlens.operators.encode import (
-    fit_vocabulary,
+    counts_of_long,
     first_appearance_codes,
+    long_categories,
     indicator,
     indicator_means,
     indicator_name,
+    vocabulary_from_counts,
     vocabulary_lists,
 )
 from loanlens.sources.tables import read_table, string_columns
@@ -345,17 +347,20 @@ VOCABULARY_TABLES = ["application", "bureau", "bureau_balance", "previous_applic
 
 
 def fit_all_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = []
+    """Vocabularies of every string column of the history and application tables, in one aggregation."""
+    longs, columns = [], {}
     for table in VOCABULARY_TABLES:
         if table == "application":
             df = applications(spark, data_dir).drop("_part")
         else:
             df = read_table(spark, data_dir, table)
-        parts.append(fit_vocabulary(df, string_columns(df), table))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cols = string_columns(df)
+        columns[table] = cols
+        longs.append(long_categories(df, cols, table))
+    long = longs[0]
+    for p in longs[1:]:
+        long = long.unionByName(p)
+    return vocabulary_from_counts(counts_of_long(long, columns))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -387,3 +392,18 @@ __all__ = [
     "installment_features", "card_features", "category_shares", "category_vocabulary",
     "vocabulary_lists",
 ]
+
+
+def applicant_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's application features beside its bureau history overall, on active and on closed loans."""
+    vocab = {}
+    for table in ("bureau", "bureau_balance"):
+        df = read_table(spark, data_dir, table)
+        vocab[table] = vocabulary_lists(
+            vocabulary_from_counts(counts_of_long(long_categories(df, string_columns(df), table),
+                                                  {table: string_columns(df)})), table)
+    from loanlens.operators.encode import case_unique
+
+    bureau = bureau_features(spark, data_dir, vocab)
+    bureau = bureau.toDF(*case_unique(bureau.columns))
+    return application_features(spark, data_dir).join(bureau, KEY, "left")

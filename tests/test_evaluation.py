@@ -44,7 +44,7 @@ def test_decisions_hand_computed(spark):
     ("cost_curve", ev.cost_curve, ["threshold"]),
     ("best_threshold", ev.best_threshold, []),
     ("business_cost", ev.business_cost, []),
-    ("certainty_band", ev.certainty_band_job, ["SK_ID_CURR"]),
+    ("certainty_band", ev.certainty_band, ["SK_ID_CURR"]),
 ])
 def test_score_jobs_match_sql(spark, sf_small, name, job, keys):
     assert_match(job(spark, sf_small).toPandas(), duck(sf_small, reference_sql(name)), keys)
