@@ -422,8 +422,9 @@ def portfolio_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ out-of-fold boosting
 
-# Boosted trees for out-of-fold scores: learning rate, depth and row sample.
-OOF_PARAMS = {"stepSize": 0.02, "maxDepth": 8, "subsamplingRate": 0.87, "maxIter": 60}
+# Boosted trees for out-of-fold scores: learning rate, depth, row sample, round cap and the
+# relative validation-loss gain below which a fold model stops adding trees.
+OOF_PARAMS = {"stepSize": 0.02, "maxDepth": 8, "subsamplingRate": 0.87, "maxIter": 60, "validationTol": 1e-4}
 
 
 def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS) -> dict:
@@ -450,7 +451,8 @@ def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS) -> dict:
         data = folds.withColumn("label", F.col(LABEL).cast("double")).withColumn("_valid", F.col("fold") == f)
         gbt = GBTClassifier(featuresCol="features", labelCol="label", stepSize=OOF_PARAMS["stepSize"],
                             maxDepth=OOF_PARAMS["maxDepth"], subsamplingRate=OOF_PARAMS["subsamplingRate"],
-                            maxIter=OOF_PARAMS["maxIter"], validationIndicatorCol="_valid", seed=SEED)
+                            maxIter=OOF_PARAMS["maxIter"], validationIndicatorCol="_valid",
+                            validationTol=OOF_PARAMS["validationTol"], seed=SEED)
         model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), gbt]).fit(data)
         oof = ML.score(model, folds.filter(F.col("fold") == f), [KEY, F.col(LABEL).alias("label"), "fold"])
         test = ML.score(model, unlabelled, [KEY]).withColumn("fold", F.lit(f))
