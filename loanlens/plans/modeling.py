@@ -29,6 +29,7 @@ KEY, LABEL = "SK_ID_CURR", "TARGET"
 SEED = 42
 FOLDS = 5
 PARALLEL_FITS = 5
+PARALLEL_TRIALS = 4
 
 
 # ------------------------------------------------------------------ inputs
@@ -279,14 +280,18 @@ def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_
     """Random search with in-fold thresholds; refit on the whole training part and evaluate on ``test``."""
     spark = train.sparkSession
     sets = fold_sets(train, features, f"{work_dir}/cv")
-    trials = []
-    for i, params in enumerate(ML.sample_params(family, n_trials, seed)):
+    def run_trial(i_params):
+        i, params = i_params
         scores = cv_scores(sets, family, params)
         scores.write.mode("errorifexists").parquet(f"{work_dir}/trial{i}")
         scores = spark.read.parquet(f"{work_dir}/trial{i}")
         t = cv_best_threshold(scores)
         m = fold_metrics(scores, t).first().asDict()
-        trials.append({"trial": i, "params": params, "threshold": t, **m})
+        return {"trial": i, "params": params, "threshold": t, **m}
+
+    # Trials are independent: several run at once, each fitting its folds in parallel.
+    with ThreadPoolExecutor(PARALLEL_TRIALS) as pool:
+        trials = list(pool.map(run_trial, enumerate(ML.sample_params(family, n_trials, seed))))
     spark.createDataFrame(
         [(family, tr["trial"], ML.params_text(tr["params"]), tr["threshold"], tr["cost"], tr["accuracy"],
           tr["recall"], tr["precision"], tr["f1"], tr["auc"]) for tr in trials],
