@@ -45,6 +45,8 @@ def test_decisions_hand_computed(spark):
     ("best_threshold", ev.best_threshold, []),
     ("business_cost", ev.business_cost, []),
     ("certainty_band", ev.certainty_band, ["SK_ID_CURR"]),
+    ("label_rmse", ev.label_rmse, []),
+    ("classification_metrics", ev.classification_metrics, []),
 ])
 def test_score_jobs_match_sql(spark, sf_small, name, job, keys):
     assert_match(job(spark, sf_small).toPandas(), duck(sf_small, reference_sql(name)), keys)
@@ -76,3 +78,21 @@ def test_chi_square_tail_matches_closed_form():
     for x in [0.5, 3.0, 12.0]:
         assert chi2_sf(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-10)
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-8)
+
+
+@pytest.mark.parametrize("name,keys", [
+    ("applicant_lookup", ["SK_ID_CURR"]),
+    ("class_weights", ["TARGET"]),
+    ("default_rate", ["column_name", "value"]),
+    ("cohort_comparison", ["SK_ID_CURR", "feature"]),
+])
+def test_applicant_jobs_match_sql(spark, sf_small, name, keys):
+    from loanlens.plans import applicants, modeling, profiling
+
+    jobs = {
+        "applicant_lookup": applicants.applicant_lookup,
+        "class_weights": modeling.class_weights,
+        "default_rate": profiling.default_rate,
+        "cohort_comparison": applicants.cohort_comparison,
+    }
+    assert_match(jobs[name](spark, sf_small).toPandas(), duck(sf_small, reference_sql(name)), keys)
