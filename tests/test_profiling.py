@@ -62,3 +62,40 @@ def test_pearson_constant_pair_is_null(spark):
     got = {(r["column_a"], r["column_b"]): (r["n_pairs"], r["corr"]) for r in pearson_pairs(df, ["a", "b", "c"]).collect()}
     assert got[("a", "b")][0] == 2 and got[("a", "b")][1] == pytest.approx(1.0)
     assert got[("a", "c")] == (3, None)
+
+
+def _text_columns(con, path):
+    return [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM '{path}'").fetchall() if r[1] == "VARCHAR"]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_text_profiles_match_duckdb(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    cat = {(r.table_name, r.column_name): r for r in pr.describe_categorical(spark, d).collect()}
+    freq = {(r.table_name, r.column_name, r.value): r for r in pr.category_frequency(spark, d).collect()}
+    dist = {(r.table_name, r.column_name): r for r in pr.distinct_values(spark, d).collect()}
+    miss = {(r.table_name, r.column_name): r for r in pr.missing_by_column(spark, d).collect()}
+    con = duckdb.connect()
+    for table in ["application_train", "bureau", "previous_application", "score_requests"]:
+        path = f"{d}/{table}.parquet"
+        total = con.execute(f"SELECT count(*) FROM '{path}'").fetchone()[0]
+        for c in _text_columns(con, path):
+            rows = con.execute(
+                f'SELECT "{c}", count(*) FROM \'{path}\' WHERE "{c}" IS NOT NULL GROUP BY 1 '
+                f'ORDER BY 2 DESC, encode("{c}")').fetchall()
+            n = sum(k for _, k in rows)
+            r = cat[(table, c)]
+            assert (r.n, r.n_distinct) == (n, len(rows))
+            assert (r.top, r.freq) == ((rows[0][0], rows[0][1]) if rows else (None, 0))
+            if c != "PAYLOAD":
+                for rank, (v, k) in enumerate(rows, start=1):
+                    f = freq[(table, c, v)]
+                    assert (f.n_rows, f.rank) == (k, rank)
+                    assert f.pct == pytest.approx(100.0 * k / n)
+                nulls = con.execute(f'SELECT count(*) - count("{c}") FROM \'{path}\'').fetchone()[0]
+                dv = dist[(table, c)]
+                assert list(dv.distinct_values) == sorted((v for v, _ in rows), key=lambda s: s.encode())
+                assert dv.n_distinct == len(rows) + (1 if nulls else 0)
+                if nulls:
+                    assert miss[(table, c)].n_missing == nulls
+                    assert miss[(table, c)].pct_missing == pytest.approx(100.0 * nulls / total)
