@@ -51,7 +51,7 @@ def knn(
     work_dir: str,
     exclude_self: bool = False,
     grid_dims: int = 3,
-    points_per_cell: float = 8.0,
+    points_per_cell: float = 32.0,
     max_levels: int | None = None,
 ) -> DataFrame:
     """(qid, rank, pid, distance) for the k nearest points of each query, ties by smaller pid.

@@ -329,7 +329,7 @@ def tune_model(spark: SparkSession, data_dir: str, model: str = "forest", n_tria
     )
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 4, history: str | None = None
+def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 2, history: str | None = None
                       ) -> DataFrame:
     """Tune the four families and compare them on validation folds and the holdout; append to run history."""
     train, test, features = _split_filled(spark, data_dir)
@@ -515,7 +515,7 @@ def feature_selection_run(spark: SparkSession, data_dir: str, top_k: int = 10) -
     return out
 
 
-def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
+def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1) -> DataFrame:
     """Build the feature table, tune four model families, deploy the lowest-cost one as a bundle.
 
     Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
