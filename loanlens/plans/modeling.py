@@ -276,7 +276,7 @@ def cross_validate(spark: SparkSession, data_dir: str, C: float = 1.0, threshold
 
 
 def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_trials: int, work_dir: str,
-         seed: int = SEED) -> dict:
+         seed: int = SEED, parallel_trials: int = PARALLEL_TRIALS) -> dict:
     """Random search with in-fold thresholds; refit on the whole training part and evaluate on ``test``."""
     spark = train.sparkSession
     sets = fold_sets(train, features, f"{work_dir}/cv")
@@ -290,7 +290,7 @@ def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_
         return {"trial": i, "params": params, "threshold": t, **m}
 
     # Trials are independent: several run at once, each fitting its folds in parallel.
-    with ThreadPoolExecutor(PARALLEL_TRIALS) as pool:
+    with ThreadPoolExecutor(parallel_trials) as pool:
         trials = list(pool.map(run_trial, enumerate(ML.sample_params(family, n_trials, seed))))
     spark.createDataFrame(
         [(family, tr["trial"], ML.params_text(tr["params"]), tr["threshold"], tr["cost"], tr["accuracy"],
@@ -515,8 +515,16 @@ def feature_selection_run(spark: SparkSession, data_dir: str, top_k: int = 10) -
     return out
 
 
-def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1) -> DataFrame:
-    """Build the feature table, tune four model families, deploy the lowest-cost one as a bundle.
+def select_features(train: DataFrame, features: list[str], top: int, seed: int = SEED) -> list[str]:
+    """The ``top`` features by impurity importance of a default forest on the training rows, in table order."""
+    model = ML.fit(train, features, "forest", ML.DEFAULTS["forest"], LABEL, seed)
+    ranked = sorted(ML.feature_importances(model, features), key=lambda t: (-t[1], t[0]))[:top]
+    keep = {f for f, _ in ranked}
+    return [f for f in features if f in keep]
+
+
+def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1, n_features: int = 40) -> DataFrame:
+    """Build the feature table, keep the most important features, tune four families, deploy the cheapest.
 
     Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
     """
@@ -527,9 +535,15 @@ def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1) ->
     features = [c for c in labelled.columns if c not in (KEY, LABEL)]
     labelled = labelled.select(KEY, LABEL, *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
     split = SA.stratified_split(labelled, KEY, LABEL, 0.2, SEED)
-    train, test = split.filter("split = 'train'").drop("split"), split.filter("split = 'test'").drop("split")
     work = run_folder(spark, "model_training_run")
-    results = {family: tune(train, test, features, family, n_trials, f"{work}/{family}") for family in ML.FAMILIES}
+    split.write.parquet(f"{work}/split")
+    split = spark.read.parquet(f"{work}/split")
+    train, test = split.filter("split = 'train'").drop("split"), split.filter("split = 'test'").drop("split")
+    features = select_features(train, features, n_features)
+    spark.createDataFrame([(f,) for f in features], "feature string").write.parquet(f"{work}/selected_features")
+    train, test = train.select(KEY, LABEL, *features), test.select(KEY, LABEL, *features)
+    results = {family: tune(train, test, features, family, n_trials, f"{work}/{family}", parallel_trials=1)
+               for family in ML.FAMILIES}
     chosen = min(results, key=lambda f: (results[f]["best"]["cost"], ML.FAMILIES.index(f)))
     rows = []
     for family, r in results.items():
