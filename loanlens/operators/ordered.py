@@ -50,6 +50,12 @@ def _bucket_of(df: DataFrame, value: Column, probes: int) -> DataFrame:
     return out
 
 
+def range_bounds(value: Column, probes: int = DEFAULT_PROBES) -> Column:
+    """Aggregate: sorted distinct approximate quantiles that cut a group into about ``probes`` ranges."""
+    percentages = [i / probes for i in range(1, probes)]
+    return F.array_distinct(F.percentile_approx(value.cast("double"), percentages, max(10000, probes * 20)))
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -58,6 +64,7 @@ def running_totals(
     probes: int = DEFAULT_PROBES,
     with_next: bool = False,
     uniform_max: float | None = None,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``order_cols`` order) and ``total_<c>`` per group.
 
@@ -67,22 +74,20 @@ def running_totals(
     ``with_next``, ``next_value`` holds the following row's first order value
     (null on the last row of a group). When the first order column is known
     to be spread evenly over [0, ``uniform_max``) (a hash), ranges are cut
-    arithmetically and the sketch pass is skipped.
+    arithmetically and the sketch pass is skipped. ``bounds`` may supply the
+    per-group sorted range bounds (column ``_bounds``) when a caller already
+    computed them in another aggregation over the same rows.
     """
     original = list(df.columns)
     df, g = _with_group(df, group_cols)
     o0 = order_cols[0]
-    percentages = [i / probes for i in range(1, probes)]
     if uniform_max is not None:
         cut = F.floor(col(o0).cast("double") / F.lit(float(uniform_max)) * F.lit(probes)).cast("int")
         bucketed = df.select(*[col(c) for c in df.columns],
                              F.least(F.greatest(cut, F.lit(0)), F.lit(probes - 1)).alias("_bucket"))
     else:
-        bounds = df.groupBy(*g).agg(
-            F.array_distinct(
-                F.percentile_approx(col(o0).cast("double"), percentages, max(10000, probes * 20))
-            ).alias("_bounds")
-        )
+        if bounds is None:
+            bounds = df.groupBy(*g).agg(range_bounds(col(o0), probes).alias("_bounds"))
         bucketed = _bucket_of(df.join(F.broadcast(bounds), g), col(o0).cast("double"), probes).select(
             *[col(c) for c in df.columns], "_bucket"
         )
@@ -129,6 +134,7 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     probes: int = DEFAULT_PROBES,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Quantiles with linear interpolation at position (n - 1) * q of the sorted non-null values.
 
@@ -141,7 +147,7 @@ def exact_quantiles(
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    cum = running_totals(counts, group_cols, [value_col], ["_n"], probes)
+    cum = running_totals(counts, group_cols, [value_col], ["_n"], probes, bounds=bounds)
     targets = F.array(
         *[
             F.struct(

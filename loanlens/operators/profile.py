@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.columns import col
-from loanlens.operators.ordered import exact_quantiles, pivot_quantiles, row_numbers
+from loanlens.operators.ordered import exact_quantiles, pivot_quantiles, range_bounds, row_numbers
 
 Tables = Mapping[str, DataFrame]
 
@@ -155,29 +155,32 @@ def describe_numeric(tables: Tables, approximate: bool = False, accuracy: int =
     """count, mean, sample std, min, quartiles and max of every numeric column.
 
     Exact quartiles interpolate at (n - 1) * q; the approximate variant uses a
-    quantile sketch with rank error at most n / ``accuracy``.
+    quantile sketch with rank error at most n / ``accuracy``. The moments and
+    the sketch that cuts each column into value ranges come from one
+    aggregation over the long table; the exact quartiles then need one more.
     """
     long = numeric_long(tables)
     keys = ["table_name", "column_name"]
+    sketch = (
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy) if approximate else range_bounds(F.col("value"))
+    )
     moments = long.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        *(
-            [F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")]
-            if approximate
-            else []
-        ),
+        sketch.alias("_q"),
     )
     if approximate:
         quart = moments.select(
             *keys, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
         )
     else:
+        bounds = moments.select(*keys, F.coalesce(F.col("_q"), F.array().cast("array<double>")).alias("_bounds"))
         quart = pivot_quantiles(
-            exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75]), keys, {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+            exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75], bounds=F.broadcast(bounds)), keys,
+            {0.25: "p25", 0.5: "p50", 0.75: "p75"},
         )
     return moments.join(quart, keys, "left").select(
         *keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max"
