@@ -4,8 +4,9 @@ Points and queries are placed on a grid over the ``m`` widest feature
 dimensions (at most three). A query is compared only with the points of its
 own cell and the neighbouring cells (3**m blocks). Any point outside that
 block differs by more than the cell side ``s`` in some gridded dimension, so
-its full Euclidean distance exceeds ``s``: when a query already has k
-candidates within ``s`` its answer is final. Unsettled queries move to a grid
+its full Euclidean distance exceeds ``s`` plus the query's smallest offset
+to its own cell's faces: when a query already has k candidates within that
+reach, its answer is final. Unsettled queries move to a grid
 with cells twice as wide; the last level spans every point, so the result is
 exact. Each level writes the settled answers and the unsettled queries to the
 run folder, which also cuts the lineage between levels.
@@ -116,9 +117,22 @@ def knn(
             answered = pending.select("qid").join(top, "qid")
             answers.append(answered.select("qid", F.col("rank").cast("int"), "pid", "distance"))
             break
-        settled = top.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d")).filter(
-            (F.col("_n") >= k) & (F.col("_d") <= F.lit(side))
-        ).select("qid")
+        # A point outside the block is farther than the query's distance to the block's outer faces:
+        # the cell side plus the query's smallest offset to its own cell's faces in a gridded dimension.
+        offsets_in_cell = [
+            (col(features[d]) - F.lit(info["lo"][d])) / F.lit(side)
+            - F.floor((col(features[d]) - F.lit(info["lo"][d])) / F.lit(side))
+            for d in dims
+        ]
+        margin = F.least(*[F.least(o, F.lit(1.0) - o) for o in offsets_in_cell]) if m > 1 else F.least(
+            offsets_in_cell[0], F.lit(1.0) - offsets_in_cell[0])
+        reach = pending.select("qid", (F.lit(side) * (F.lit(1.0) + margin)).alias("_reach"))
+        settled = (
+            top.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d"))
+            .join(reach, "qid")
+            .filter((F.col("_n") >= k) & (F.col("_d") <= F.col("_reach")))
+            .select("qid")
+        )
         answers.append(top.join(settled, "qid", "left_semi").select("qid", F.col("rank").cast("int"), "pid", "distance"))
         pending.join(settled, "qid", "left_anti").write.mode("errorifexists").parquet(f"{level_dir}/pending")
         pending = spark.read.parquet(f"{level_dir}/pending")
