@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.config import run_folder
+from loanlens.config import checkpoint_root, run_folder
 from loanlens.operators import impute as I
 from loanlens.operators import metrics as M
 from loanlens.operators import models as ML
@@ -348,7 +348,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 2, his
         "model string, split string, params map<string,string>, threshold double, cost double, accuracy double, "
         "recall double, precision double, f1 double, auc double",
     )
-    target = history or f"{run_folder(spark, 'run_history')}"
+    # One history table shared by all runs; each run appends its rows under its own run_id.
+    target = history or f"{checkpoint_root(spark).rstrip('/')}/run_history"
     board.withColumn("run_id", F.lit(work.rsplit("/", 1)[-1])).write.mode("append").parquet(target)
     return board
 
