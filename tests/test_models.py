@@ -138,3 +138,14 @@ def test_phik_bounds_and_symmetry(spark):
     assert res[0] == pytest.approx(res[1], abs=1e-9)
     assert A.phik_from_chi2(5.0, 100, 1, 3) is None
     assert A.phik_from_chi2(0.5, 100, 2, 2) == 0.0
+
+
+def test_approximate_peers_recall_and_exact_distances(spark, sf_small):
+    from loanlens.plans import applicants as ap
+
+    exact = {(r[0], r[2]): r[3] for r in ap.nearest_peers(spark, sf_small).collect()}
+    approx = {(r[0], r[2]): r[3] for r in ap.nearest_peers_approx(spark, sf_small).collect()}
+    assert len(set(exact) & set(approx)) >= 0.9 * len(exact)
+    for pair, dist in approx.items():
+        if pair in exact:
+            assert dist == pytest.approx(exact[pair], rel=1e-12)
