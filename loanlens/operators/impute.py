@@ -19,9 +19,11 @@ STRATEGIES = ("mean", "median", "mode")
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value) with non-finite values as null; the finite check runs once, after unpivot."""
     return (
-        df.select([finite_or_null(c).alias(c) for c in columns])
+        df.select([col(c).cast("double").alias(c) for c in columns])
         .unpivot([], list(columns), "column_name", "value")
+        .select("column_name", finite_or_null("value").alias("value"))
     )
 
 

@@ -128,9 +128,11 @@ def feature_table_build(
     """Build, impute (mode of labelled rows), narrow and save the model's feature table.
 
     Writes the vocabulary, the raw joined table (cutting the lineage once for
-    the imputer's fit and both writes), the fill values, and the labelled and
-    unlabelled tables. Returns both parts read back, unlabelled rows with a
-    null TARGET.
+    the fit and both writes), the fill values and storage types, and the
+    labelled and unlabelled tables. Fill values and types come from one count
+    table per (feature, value): the mode of labelled rows, and each column's
+    range and whole-number check over all rows. Returns both parts read back,
+    unlabelled rows with a null TARGET.
     """
     path = out_dir or run_folder(spark, "feature_table")
     fx.fit_all_vocabularies(spark, data_dir).write.mode("errorifexists").parquet(f"{path}/vocabulary")
@@ -141,11 +143,14 @@ def feature_table_build(
     table.write.mode("errorifexists").parquet(f"{path}/joined")
     joined = spark.read.parquet(f"{path}/joined")
     features = [c for c in numeric_columns(joined) if c not in (KEY, LABEL)]
-    clean = joined.select(KEY, LABEL, *[finite_or_null(c).alias(c) for c in features])
-    fills_df = I.fit_fill_values(clean.filter(F.col(LABEL).isNotNull()), features, "mode")
-    fills_df.write.mode("errorifexists").parquet(f"{path}/fill_values")
-    filled = I.apply_fills(clean, I.collect_fills(spark.read.parquet(f"{path}/fill_values")))
-    narrowed = _narrow(filled, features)
+    plan = _fill_and_types(joined, features)
+    plan.write.mode("errorifexists").parquet(f"{path}/fill_values")
+    rows = {r["column_name"]: r for r in spark.read.parquet(f"{path}/fill_values").collect()}
+    narrowed = joined.select(
+        KEY, F.col(LABEL).cast(T.ByteType()).alias(LABEL),
+        *[F.coalesce(finite_or_null(c), F.lit(rows[c]["fill"])).cast(rows[c]["target_type"]).alias(c)
+          for c in features],
+    )
     narrowed.filter(F.col(LABEL).isNotNull()).write.mode("errorifexists").parquet(f"{path}/labelled")
     narrowed.filter(F.col(LABEL).isNull()).drop(LABEL).write.mode("errorifexists").parquet(f"{path}/unlabelled")
     labelled = spark.read.parquet(f"{path}/labelled")
@@ -153,35 +158,43 @@ def feature_table_build(
     return labelled.unionByName(unlabelled)
 
 
-def _narrow(df: DataFrame, features: list[str]) -> DataFrame:
-    """Whole-number features to the narrowest integer type holding them, the rest to float.
+def _fill_and_types(df: DataFrame, features: list[str]) -> DataFrame:
+    """(column_name, fill, target_type) per feature from one long aggregation.
 
-    Ranges are computed on the long (column, value) form: one aggregation with
-    three functions over many groups, instead of three per column.
+    fill is the most frequent finite value of labelled rows (smallest on ties,
+    0 when there is none); target_type is the narrowest integer type holding
+    every filled value when all are whole numbers, else float.
     """
-    long = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in features]).unpivot(
-        [], features, "column_name", "value"
+    long = (
+        df.select(F.col(LABEL).isNotNull().alias("_lab"), *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
+        .unpivot(["_lab"], features, "column_name", "value")
+        .select("_lab", "column_name", finite_or_null("value").alias("value"))
     )
-    stats = long.groupBy("column_name").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.coalesce(F.bool_and(F.col("value") == F.floor(F.col("value"))), F.lit(True)).alias("whole"),
-    ).collect()
-    types = {}
-    for r in stats:
-        lo, hi = r["lo"], r["hi"]
-        if not r["whole"]:
-            types[r["column_name"]] = "float"
-        elif lo is None or (lo >= -(2**7) and hi <= 2**7 - 1):
-            types[r["column_name"]] = "tinyint"
-        elif lo >= -(2**15) and hi <= 2**15 - 1:
-            types[r["column_name"]] = "smallint"
-        elif lo >= -(2**31) and hi <= 2**31 - 1:
-            types[r["column_name"]] = "int"
-        elif lo >= -(2**63) and hi < 2**63:
-            types[r["column_name"]] = "bigint"
-        else:
-            types[r["column_name"]] = "double"
-    return df.select(
-        KEY, F.col(LABEL).cast(T.ByteType()).alias(LABEL),
-        *[F.col(f"`{c}`").cast(types[c]).alias(c) for c in features],
+    counts = long.groupBy("column_name", "value").agg(
+        F.count_if("_lab").alias("n_lab"), F.count(F.lit(1)).alias("n_all")
+    )
+    v = F.col("value")
+    stats = counts.groupBy("column_name").agg(
+        F.min(F.when(v.isNotNull() & (F.col("n_lab") > 0), F.struct((-F.col("n_lab")).alias("neg"), v.alias("v"))))
+        .alias("_mode"),
+        F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+        F.coalesce(F.bool_and(F.when(v.isNotNull(), v == F.floor(v))), F.lit(True)).alias("_whole"),
+        F.max(v.isNull()).alias("_has_missing"),
+    )
+    fill = F.coalesce(F.col("_mode.v"), F.lit(0.0))
+    lo = F.when(F.col("_has_missing"), F.least(F.col("_lo"), fill)).otherwise(F.col("_lo"))
+    hi = F.when(F.col("_has_missing"), F.greatest(F.col("_hi"), fill)).otherwise(F.col("_hi"))
+    whole = F.col("_whole") & (fill == F.floor(fill))
+
+    def fits(a: float, b: float):
+        return lo.isNull() | ((lo >= a) & (hi <= b))
+
+    target = (
+        F.when(~whole, "float")
+        .when(fits(-(2.0**7), 2.0**7 - 1), "tinyint")
+        .when(fits(-(2.0**15), 2.0**15 - 1), "smallint")
+        .when(fits(-(2.0**31), 2.0**31 - 1), "int")
+        .when(fits(-(2.0**63), 2.0**63 - 1024), "bigint")
+        .otherwise("double")
     )
+    return stats.select("column_name", fill.alias("fill"), target.alias("target_type"))

@@ -76,3 +76,17 @@ def test_segment_without_rows_is_null(spark):
     r = rollup(df, "k", {"x": ["sum"]}, segments=[("A_", F.col("s") == "Active", {"x": ["sum"]}),
                                                    ("C_", F.col("s") == "Closed", {"x": ["sum"]})]).first()
     assert r["x_SUM"] == 0.0 and r["C_x_SUM"] == 0.0 and r["A_x_SUM"] is None
+
+
+def test_fill_values_hand_computed(spark):
+    from loanlens.operators import impute as I
+
+    rows = [(1.0, 5.0), (1.0, None), (3.0, float("inf")), (3.0, None), (None, None)]
+    df = spark.createDataFrame(rows, "x double, empty double")
+    got = {s: I.collect_fills(I.fit_fill_values(df, ["x", "empty"], s)) for s in I.STRATEGIES}
+    assert got["mean"]["x"] == 2.0 and got["median"]["x"] == 2.0 and got["mode"]["x"] == 1.0
+    # Infinity counts as missing, so 5 is the only finite value of the second column.
+    assert got["mean"]["empty"] == 5.0
+    filled = I.apply_fills(spark.createDataFrame([(None, float("-inf"))], "x double, empty double"), got["mode"])
+    assert filled.first() == (1.0, 5.0)
+    assert I.collect_fills(I.fit_fill_values(spark.createDataFrame([(None,)], "z double"), ["z"], "mode")) == {"z": None}
