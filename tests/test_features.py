@@ -1,4 +1,3 @@
-import pandas as pd
 import pytest
 
 from loanlens.plans import features as fx

@@ -73,3 +73,13 @@ def test_payload_validation_rules(spark):
     assert got[2] == (False, "bad_value") and got[4] == (False, "missing_feature")
     assert got[5] == (False, "bad_json") and got[6] == (False, "null_payload")
     assert got[7] == (False, "unknown_applicant") and got[8] == (False, "bad_json")
+
+
+def test_hourly_volume_stream_equals_batch_sql(spark, sf_small):
+    from loanlens.plans.reference_sql import reference_sql
+    from tests.oracle import duck
+
+    source = _split_files(spark, sf_small, "score_requests", 3)
+    actual = sr.request_volume_by_window(spark, sf_small, source=source).toPandas()
+    expected = duck(sf_small, reference_sql("request_volume_by_window"))
+    assert_match(actual, expected, ["window_start", "CHANNEL"])

@@ -3,7 +3,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.operators import association as A
 from loanlens.operators import sampling as SA
