@@ -1,7 +1,7 @@
 """Exact and approximate k-nearest-neighbour joins by grid blocking.
 
-Points and queries are placed on a grid over the ``m`` widest feature
-dimensions (at most three). A query is compared only with the points of its
+Points and queries are placed on a grid over the ``m`` feature dimensions
+(at most three) with the widest interquartile spread. A query is compared only with the points of its
 own cell and the neighbouring cells (3**m blocks). Any point outside that
 block differs by more than the cell side ``s`` in some gridded dimension, so
 its full Euclidean distance exceeds ``s`` plus the query's smallest offset
@@ -33,15 +33,26 @@ RESULT_SCHEMA = "qid long, rank int, pid long, distance double"
 
 
 def _grid_dims(points: DataFrame, features: Sequence[str], m: int) -> tuple[list[int], dict]:
+    """The m dimensions with the widest interquartile spread, and per-dimension origin and spans.
+
+    Interquartile spread rather than full range picks dimensions where points
+    actually spread out: a few extreme values stretch a range without
+    separating the bulk of the points.
+    """
     row = points.agg(
         *[F.min(col(f)).alias(f"lo{i}") for i, f in enumerate(features)],
         *[F.max(col(f)).alias(f"hi{i}") for i, f in enumerate(features)],
+        *[F.percentile_approx(col(f), [0.25, 0.75], 1000).alias(f"q{i}") for i, f in enumerate(features)],
         F.count(F.lit(1)).alias("n"),
     ).first()
-    spans = [((row[f"hi{i}"] or 0.0) - (row[f"lo{i}"] or 0.0), i) for i in range(len(features))]
-    dims = [i for _, i in sorted(spans, key=lambda t: (-t[0], t[1]))[:m]]
-    return dims, {"lo": [row[f"lo{i}"] or 0.0 for i in range(len(features))],
-                  "span": [s for s, _ in spans], "n": row["n"]}
+    spans, iqrs = [], []
+    for i in range(len(features)):
+        spans.append((row[f"hi{i}"] or 0.0) - (row[f"lo{i}"] or 0.0))
+        q = row[f"q{i}"] or [0.0, 0.0]
+        iqrs.append((q[1] or 0.0) - (q[0] or 0.0))
+    dims = sorted(range(len(features)), key=lambda i: (-iqrs[i], -spans[i], i))[:m]
+    return dims, {"lo": [row[f"lo{i}"] or 0.0 for i in range(len(features))], "span": spans, "iqr": iqrs,
+                  "n": row["n"]}
 
 
 def knn(
@@ -68,8 +79,10 @@ def knn(
     dims, info = _grid_dims(points, features, m)
     n = max(info["n"], 1)
     spans = [max(info["span"][d], 1e-12) for d in dims]
-    # Start with cells holding about `points_per_cell` points under a uniform spread.
-    side = (math.prod(spans) * points_per_cell / n) ** (1.0 / m)
+    iqrs = [info["iqr"][d] if info["iqr"][d] > 0 else spans[j] for j, d in enumerate(dims)]
+    # Start with cells holding about `points_per_cell` points where the bulk of the points lies:
+    # the interquartile box holds about n / 2**m of them.
+    side = (math.prod(iqrs) * points_per_cell / max(n / 2**m, 1.0)) ** (1.0 / m)
     side = max(side, max(spans) * 1e-9)
     query_reach = queries.agg(
         *[F.max(F.abs(col(features[d]) - F.lit(info["lo"][d]))).alias(f"r{j}") for j, d in enumerate(dims)]
