@@ -35,6 +35,12 @@ PARALLEL_TRIALS = 4
 # ------------------------------------------------------------------ inputs
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back, so later steps reuse it instead of recomputing its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def mean_filled_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Labelled applicants with missing features filled by their column mean over all labelled rows."""
     df, features = labelled_features(spark, data_dir)
@@ -109,9 +115,9 @@ def prepare(train: DataFrame, test: DataFrame, features: list[str], work_dir: st
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, oversample the training part and scale both parts with the oversampled part's statistics."""
     df, features = mean_filled_labelled(spark, data_dir)
-    split = SA.stratified_split(df, KEY, LABEL, 0.2, SEED)
-    p = prepare(split.filter("split = 'train'"), split.filter("split = 'test'"), features,
-                run_folder(spark, "training_sets"))
+    work = run_folder(spark, "training_sets")
+    split = materialize(SA.stratified_split(df, KEY, LABEL, 0.2, SEED), f"{work}/split")
+    p = prepare(split.filter("split = 'train'"), split.filter("split = 'test'"), features, work)
     train = p.train.select(F.lit("train").alias("split"), "synthetic", KEY, LABEL, *features)
     test = p.test.select(F.lit("test").alias("split"), F.lit(False).alias("synthetic"), KEY, LABEL, *features)
     return train.unionByName(test)
@@ -120,10 +126,10 @@ def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout(spark: SparkSession, data_dir: str, job: str) -> tuple[Prepared, str]:
     """80/20 split with features mean-filled from the training part and scaled on it (no oversampling)."""
     df, features = labelled_features(spark, data_dir)
-    split = SA.stratified_split(df, KEY, LABEL, 0.2, SEED)
+    work = run_folder(spark, job)
+    split = materialize(SA.stratified_split(df, KEY, LABEL, 0.2, SEED), f"{work}/split")
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     fills = I.collect_fills(I.fit_fill_values(train, features, "mean"))
-    work = run_folder(spark, job)
     p = prepare(I.apply_fills(train, fills), I.apply_fills(test, fills), features, work, oversample=False)
     p.scaler = {"scale": p.scaler, "fill": fills}
     return p, work
@@ -313,7 +319,7 @@ def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_
 
 def _split_filled(spark, data_dir):
     df, features = mean_filled_labelled(spark, data_dir)
-    split = SA.stratified_split(df, KEY, LABEL, 0.2, SEED)
+    split = materialize(SA.stratified_split(df, KEY, LABEL, 0.2, SEED), f"{run_folder(spark, 'split')}/split")
     return split.filter("split = 'train'").drop("split"), split.filter("split = 'test'").drop("split"), features
 
 
@@ -361,7 +367,7 @@ def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     for strategy in I.STRATEGIES:
         filled = I.apply_fills(df, I.collect_fills(I.fit_fill_values(df, features, strategy)))
-        split = SA.stratified_split(filled, KEY, LABEL, 0.2, SEED)
+        split = materialize(SA.stratified_split(filled, KEY, LABEL, 0.2, SEED), f"{work}/{strategy}_split")
         p = prepare(split.filter("split = 'train'"), split.filter("split = 'test'"), features,
                     f"{work}/{strategy}")
         model = ML.fit(p.train, features, "logistic", {"C": 1.0}, LABEL, SEED)
