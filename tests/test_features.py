@@ -89,3 +89,11 @@ def test_fill_values_hand_computed(spark):
     filled = I.apply_fills(spark.createDataFrame([(None, float("-inf"))], "x double, empty double"), got["mode"])
     assert filled.first() == (1.0, 5.0)
     assert I.collect_fills(I.fit_fill_values(spark.createDataFrame([(None,)], "z double"), ["z"], "mode")) == {"z": None}
+
+
+def test_history_rollups_match_sql(spark, sf_small, odd_dir):
+    for d in (sf_small, odd_dir):
+        for name in ("bureau_features", "previous_features"):
+            actual = getattr(fx, name)(spark, d).toPandas()
+            expected = duck(d, reference_sql(name))
+            assert_match(actual, expected, ["SK_ID_CURR"], rel=1e-9, abs_tol=1e-6)
