@@ -93,7 +93,7 @@ def test_fill_values_hand_computed(spark):
 
 def test_history_rollups_match_sql(spark, sf_small, odd_dir):
     for d in (sf_small, odd_dir):
-        for name in ("bureau_features", "previous_features"):
+        for name in ("bureau_features", "previous_features", "card_features"):
             actual = getattr(fx, name)(spark, d).toPandas()
             expected = duck(d, reference_sql(name))
             assert_match(actual, expected, ["SK_ID_CURR"], rel=1e-9, abs_tol=1e-6)
