@@ -139,7 +139,8 @@ def _through_neighbours(prints: DataFrame, most_bits: int) -> DataFrame:
     ball = lambda r: F.array(*[F.lit(signed(c)).cast("long") for k in range(r + 1) for c in combinations(range(BITS), k)])
     stops = lambda r: prints.select("id", F.explode(F.transform(ball(r), lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("stop"))
     lowest = stops(near).groupBy("stop").agg(F.min("id").alias("b"))
-    return stops(far).join(lowest, "stop").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
+    # Spark takes exploded rows for few, and would send them to every executor without the hint.
+    return stops(far).join(lowest.hint("merge"), "stop").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_links(prints: DataFrame, most_bits: int = 4, bucket: int = BUCKET) -> DataFrame:
@@ -170,7 +171,7 @@ def near_links(prints: DataFrame, most_bits: int = 4, bucket: int = BUCKET) -> D
         through = _through_neighbours(crowd, most_bits)
         index = index.join(full, ["part", "value"], "left_anti")
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint2"))) <= most_bits
-    pairs = index.alias("i").join(probes.alias("p"), (F.col("i.part") == F.col("p.part")) & (F.col("i.value") == F.col("p.value"))
+    pairs = index.alias("i").join(probes.alias("p").hint("merge"), (F.col("i.part") == F.col("p.part")) & (F.col("i.value") == F.col("p.value"))
                                   & (F.col("id") < F.col("id2")) & close)
     links = pairs.select(F.col("id2").alias("a"), F.col("id").alias("b"))
     return links if through is None else links.unionByName(through)
