@@ -120,13 +120,18 @@ def one_hot(df: DataFrame, vocab: dict[str, list[str | None]], include_null: boo
     return df.select(keep + ind)
 
 
+#: Distinct values of all coded columns together up to which their codes are broadcast.
+MOST_CODES = 10_000
+
+
 def first_appearance_codes(
     df: DataFrame, columns: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """Replace each column by integer codes 0, 1, ... in order of first appearance.
 
     ``order`` gives the row order that decides "first". Null becomes -1.
-    The code table has one row per distinct value and is joined back.
+    The code table has one row per distinct value; up to ``MOST_CODES`` values
+    it is sent to every executor, so that few large groups are not shuffled.
     """
     order_struct = F.struct(*[col(o) if isinstance(o, str) else o for o in order])
     first_seen = (
@@ -138,6 +143,9 @@ def first_appearance_codes(
     )
     w = Window.partitionBy("_column").orderBy("_first", "_value")
     codes = first_seen.select("_column", "_value", (F.row_number().over(w) - 1).cast("int").alias("_code"))
+    found = codes.limit(MOST_CODES + 1).collect()
+    if len(found) <= MOST_CODES:
+        codes = F.broadcast(df.sparkSession.createDataFrame(found, "_column string, _value string, _code int"))
     out = df
     for c in columns:
         lookup = codes.filter(F.col("_column") == c).select(

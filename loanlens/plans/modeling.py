@@ -97,7 +97,7 @@ def prepare(train: DataFrame, test: DataFrame, features: list[str], work_dir: st
     """Oversample ``train`` (optional), fit standard scaling on it, scale both, write both."""
     spark = train.sparkSession
     if oversample:
-        train = smote(train, features, f"{work_dir}/smote", KEY, LABEL, 5, seed)
+        train = smote(train, features, f"{work_dir}/smote", KEY, LABEL, 5, seed, above=test.agg(F.max(KEY)).first()[0])
     else:
         train = train.withColumn("synthetic", F.lit(False))
     stats = SC.collect_stats(SC.fit_standard(train, features))
@@ -281,11 +281,24 @@ def cross_validate(spark: SparkSession, data_dir: str, C: float = 1.0, threshold
 # ------------------------------------------------------------------ tuning
 
 
-def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_trials: int, work_dir: str,
-         seed: int = SEED, parallel_trials: int = PARALLEL_TRIALS) -> dict:
-    """Random search with in-fold thresholds; refit on the whole training part and evaluate on ``test``."""
-    spark = train.sparkSession
-    sets = fold_sets(train, features, f"{work_dir}/cv")
+@dataclass
+class SearchData:
+    """What every family's search shares: the prepared folds, and the whole training part with the holdout."""
+
+    folds: list[Prepared]
+    whole: Prepared
+
+
+def search_data(train: DataFrame, test: DataFrame, features: list[str], work_dir: str) -> SearchData:
+    return SearchData(fold_sets(train, features, f"{work_dir}/cv"), prepare(train, test, features, f"{work_dir}/refit"))
+
+
+def tune(data: SearchData, family: str, n_trials: int, work_dir: str, seed: int = SEED,
+         parallel_trials: int = PARALLEL_TRIALS) -> dict:
+    """Random search with in-fold thresholds; refit on the whole training part and evaluate on the holdout."""
+    sets, final, features = data.folds, data.whole, data.whole.features
+    spark = final.train.sparkSession
+
     def run_trial(i_params):
         i, params = i_params
         scores = cv_scores(sets, family, params)
@@ -305,7 +318,6 @@ def tune(train: DataFrame, test: DataFrame, features: list[str], family: str, n_
         "recall double, precision double, f1 double, auc double",
     ).write.mode("errorifexists").parquet(f"{work_dir}/trials")
     best = min(trials, key=lambda tr: (tr["cost"], tr["trial"]))
-    final = prepare(train, test, features, f"{work_dir}/refit")
     model = ML.fit(final.train, features, family, best["params"], LABEL, seed)
     test_scores = ML.score(model, final.test, [KEY, F.col(LABEL).alias("label")])
     test_metrics = M.confusion(test_scores, best["threshold"]).select(
@@ -326,7 +338,8 @@ def _split_filled(spark, data_dir):
 def tune_model(spark: SparkSession, data_dir: str, model: str = "forest", n_trials: int = 20) -> DataFrame:
     """Tune one family's parameters and threshold by 5-fold cost; refit and evaluate on the holdout."""
     train, test, features = _split_filled(spark, data_dir)
-    r = tune(train, test, features, model, n_trials, run_folder(spark, f"tune_{model}"))
+    work = run_folder(spark, f"tune_{model}")
+    r = tune(search_data(train, test, features, work), model, n_trials, work)
     return spark.createDataFrame(
         [(model, ML.params_text(r["best"]["params"]), r["best"]["threshold"], r["best"]["cost"],
           r["test"]["cost"], r["test"]["auc"])],
@@ -335,14 +348,15 @@ def tune_model(spark: SparkSession, data_dir: str, model: str = "forest", n_tria
     )
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 2, history: str | None = None
+def model_leaderboard(spark: SparkSession, data_dir: str, n_trials: int = 20, history: str | None = None
                       ) -> DataFrame:
     """Tune the four families and compare them on validation folds and the holdout; append to run history."""
     train, test, features = _split_filled(spark, data_dir)
     work = run_folder(spark, "model_leaderboard")
     rows = []
+    data = search_data(train, test, features, work)
     for family in ML.FAMILIES:
-        r = tune(train, test, features, family, n_trials, f"{work}/{family}")
+        r = tune(data, family, n_trials, f"{work}/{family}")
         b, t = r["best"], r["test"]
         params = ML.params_text(b["params"])
         rows.append((family, "validation", params, b["threshold"], b["cost"], b["accuracy"], b["recall"],
@@ -530,10 +544,11 @@ def select_features(train: DataFrame, features: list[str], top: int, seed: int =
     return [f for f in features if f in keep]
 
 
-def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1, n_features: int = 40) -> DataFrame:
-    """Build the feature table, keep the most important features, tune four families, deploy the cheapest.
+def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 20, n_features: int | None = None
+                       ) -> DataFrame:
+    """Build the feature table, tune four families on it, deploy the cheapest.
 
-    Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
+    With ``n_features``, only that many features are kept, by importance. Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
     """
     from loanlens.plans.preparation import feature_table_build
 
@@ -546,10 +561,12 @@ def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 1, n_
     split.write.parquet(f"{work}/split")
     split = spark.read.parquet(f"{work}/split")
     train, test = split.filter("split = 'train'").drop("split"), split.filter("split = 'test'").drop("split")
-    features = select_features(train, features, n_features)
+    if n_features:
+        features = select_features(train, features, n_features)
     spark.createDataFrame([(f,) for f in features], "feature string").write.parquet(f"{work}/selected_features")
     train, test = train.select(KEY, LABEL, *features), test.select(KEY, LABEL, *features)
-    results = {family: tune(train, test, features, family, n_trials, f"{work}/{family}", parallel_trials=1)
+    data = search_data(train, test, features, work)
+    results = {family: tune(data, family, n_trials, f"{work}/{family}", parallel_trials=1)
                for family in ML.FAMILIES}
     chosen = min(results, key=lambda f: (results[f]["best"]["cost"], ML.FAMILIES.index(f)))
     rows = []

@@ -1,13 +1,17 @@
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens.plans import features as fx
 from loanlens.plans.incremental import installment_features_upsert, refresh
+from loanlens.plans.reference_sql import reference_sql
 from loanlens.sources.tables import read_table
 from loanlens.streaming import installments as si
 from loanlens.streaming import requests as sr
-from tests.oracle import assert_match
+from tests.conftest import data_root
+from tests.oracle import assert_match, duck
 
 
 def test_upsert_equals_full_build_and_is_idempotent(spark, sf_small):
@@ -75,11 +79,22 @@ def test_payload_validation_rules(spark):
     assert got[7] == (False, "unknown_applicant") and got[8] == (False, "bad_json")
 
 
-def test_hourly_volume_stream_equals_batch_sql(spark, sf_small):
-    from loanlens.plans.reference_sql import reference_sql
-    from tests.oracle import duck
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_hourly_volume_stream_equals_batch_sql(spark, size):
+    folder = os.path.join(data_root(), size)
+    source = _split_files(spark, folder, "score_requests", 3)
+    work = tempfile.mkdtemp(dir="/tmp")
+    expected = duck(folder, reference_sql("request_volume_by_window"))
+    for _ in range(2):  # the second run resumes from the checkpoint and counts nothing twice
+        actual = sr.request_volume_by_window(spark, folder, work_dir=work, source=source).toPandas()
+        assert_match(actual, expected, ["window_start", "CHANNEL"])
 
-    source = _split_files(spark, sf_small, "score_requests", 3)
-    actual = sr.request_volume_by_window(spark, sf_small, source=source).toPandas()
-    expected = duck(sf_small, reference_sql("request_volume_by_window"))
-    assert_match(actual, expected, ["window_start", "CHANNEL"])
+
+def test_streaming_scoring_decides_once_and_reloads_its_model(spark, sf_tiny):
+    source = _split_files(spark, sf_tiny, "score_requests", 2)
+    work = tempfile.mkdtemp(dir="/tmp")
+    first = sr.streaming_scoring(spark, sf_tiny, work_dir=work, source=source).toPandas()
+    again = sr.streaming_scoring(spark, sf_tiny, work_dir=work, source=source).toPandas()
+    assert len(first) and first.REQUEST_ID.is_unique
+    assert_match(again, first, ["REQUEST_ID"])
+    assert spark.read.parquet(f"{work}/model").count() == 1

@@ -28,3 +28,17 @@ def test_rollups_stay_in_the_jvm_and_prune_columns(spark, sf_small):
     # Only the four columns the rollup reads are scanned.
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "NAME_CONTRACT_STATUS" not in scan and "CNT_INSTALMENT" not in scan
+
+
+def test_codes_of_few_values_need_no_shuffle(spark, sf_small):
+    from loanlens.operators.encode import first_appearance_codes
+    from loanlens.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = first_appearance_codes(read_table(spark, sf_small, "application_train"), ["CODE_GENDER", "FLAG_OWN_CAR"],
+                                       ["SK_ID_CURR"])
+        assert "Exchange hashpartitioning" not in _plan(coded)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
