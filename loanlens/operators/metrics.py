@@ -90,7 +90,7 @@ def roc_auc(
     """n_pos, n_neg and the ROC area (ties count one half); null when a class is absent."""
     counts = _score_counts(scores, label, score, group_cols)
     cum = running_totals(counts, group_cols, ["_s"], ["_neg"])
-    wins = F.col("_pos") * (F.col("cum__neg") - F.col("_neg") + 0.5 * F.col("_neg"))
+    wins = F.col("_pos").cast("double") * (F.col("cum__neg") - F.col("_neg") + 0.5 * F.col("_neg"))
     grouped = cum.groupBy(*group_cols) if group_cols else cum.groupBy()
     return grouped.agg(
         F.sum("_pos").cast("bigint").alias("n_pos"),
@@ -98,7 +98,7 @@ def roc_auc(
         F.sum(wins).alias("_wins"),
     ).select(
         *group_cols, "n_pos", "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .alias("auc"),
     )
 

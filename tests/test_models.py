@@ -3,12 +3,16 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.operators import association as A
 from loanlens.operators import sampling as SA
 from loanlens.operators import treeshap
 from loanlens.operators.neighbors import knn
 from loanlens.operators.oversample import smote
+from loanlens.plans import modeling
+from loanlens.operators.sampling import with_weights
+from loanlens.operators.models import fit, score
 from tests.knn_reference import brute_force_knn
 
 
@@ -148,3 +152,33 @@ def test_approximate_peers_recall_and_exact_distances(spark, sf_small):
     for pair, dist in approx.items():
         if pair in exact:
             assert dist == pytest.approx(exact[pair], rel=1e-12)
+
+
+def _small_labelled(spark):
+    rng = np.random.default_rng(7)
+    # The largest keys belong to defaulters, so that some of them fall into the holdout.
+    rows = [(i, int(i >= 100), float(a + (i >= 100)), float(b)) for i, (a, b) in enumerate(rng.normal(size=(140, 2)))]
+    return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, x double, y double")
+
+
+def test_synthetic_keys_avoid_the_holdout(spark):
+    df = _small_labelled(spark)
+    p = modeling.prepare(df.filter("SK_ID_CURR < 125"), df.filter("SK_ID_CURR >= 125"), ["x", "y"], tempfile.mkdtemp(dir="/tmp"))
+    keys = [r[0] for r in p.train.select("SK_ID_CURR").union(p.test.select("SK_ID_CURR")).collect()]
+    assert p.train.filter("synthetic").count() > 50 and len(keys) == len(set(keys))
+
+
+def test_search_returns_its_cheapest_trial_and_shares_folds(spark):
+    df = _small_labelled(spark)
+    work = tempfile.mkdtemp(dir="/tmp")
+    data = modeling.search_data(df.filter("SK_ID_CURR % 5 > 0"), df.filter("SK_ID_CURR % 5 = 0"), ["x", "y"], work)
+    for family in ("logistic", "tree"):
+        found = modeling.tune(data, family, 3, f"{work}/{family}")
+        trials = spark.read.parquet(f"{work}/{family}/trials").collect()
+        assert len(trials) == 3 and found["best"]["cost"] == min(t.cost for t in trials)
+
+
+def test_class_weights_change_the_scores(spark):
+    df = with_weights(_small_labelled(spark))
+    mean = lambda **more: score(fit(df, ["x", "y"], "logistic", {"C": 1.0}, **more), df, []).agg(F.avg("proba")).first()[0]
+    assert mean(weight_col="weight") > mean() + 0.1
