@@ -19,6 +19,8 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bytes in an n-gram: a short word with its spaces, or the stem of a longer one.
+SIZES = (6, 8)
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 #: Labelled rows that the classifier is fitted on at most.
@@ -37,15 +39,15 @@ class ToxicityModel:
 
 
 def gram_buckets(text: str | None) -> Iterator[np.ndarray]:
-    """Buckets of all 4-grams and 5-grams of a text's lower-cased bytes, repeats included, block by block."""
+    """Buckets of all n-grams (``SIZES``) of a text's lower-cased bytes, repeats included, block by block."""
     raw = np.frombuffer(f" {text or ''} ".lower().encode("utf-8", "surrogatepass"), np.uint8)
     for i in range(0, len(raw), BLOCK):
-        b = raw[i:i + BLOCK + 4].astype(np.uint32)
-        if len(b) < 4:
-            return
-        four = (b[:-3] | b[1:-2] << 8 | b[2:-1] << 16 | b[3:] << 24) * np.uint32(0x9E3779B1)
-        yield four >> (32 - BUCKET_BITS)
-        yield ((four[:-1] ^ b[4:] * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)) >> (32 - BUCKET_BITS)
+        b = raw[i:i + BLOCK + max(SIZES) - 1].astype(np.uint32)
+        rolled = np.zeros(len(b) + 1, np.uint32)
+        for n in range(1, min(max(SIZES), len(b)) + 1):
+            rolled = (rolled[:-1] ^ b[n - 1:]) * np.uint32(0x01000193)
+            if n in SIZES:
+                yield (rolled ^ rolled >> 15) * np.uint32(0x85EBCA6B) >> (32 - BUCKET_BITS)
 
 
 def distinct_buckets(text: str | None, among: np.ndarray | None = None) -> np.ndarray:
@@ -104,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS,
         own = distinct_buckets(value, marked)
         return Vectors.sparse(size, place[own].tolist(), ratios[own].tolist())
 
-    fitted = LogisticRegression(maxIter=40, regParam=0.01, standardization=False).fit(
+    fitted = LogisticRegression(maxIter=40, regParam=0.005, standardization=False).fit(
         rows.select(features("text").alias("features"), F.col("toxic").cast("double").alias("label")))
     weights = np.zeros(BUCKETS, np.float32)
     weights[buckets] = fitted.coefficients.toArray()[:len(buckets)]
