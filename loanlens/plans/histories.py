@@ -17,13 +17,13 @@ def arrears_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often bureau credits move from one arrears status to the next month's, and each move's share of its start.
 
     Months without a row break the chain. A null status is a status of its own; repeated rows count once.
+    Where a credit has several statuses in a month, each of them moves to each of the next month's.
     """
     months = read_table(spark, data_dir, "bureau_balance").select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS").distinct()
-    credit = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
-    moves = months.select(
-        F.col("STATUS").alias("from_status"), F.lead("STATUS").over(credit).alias("to_status"),
-        (F.lead("MONTHS_BALANCE").over(credit) - F.col("MONTHS_BALANCE")).alias("step"),
-    ).filter("step = 1").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_moves"))
+    later = months.select("SK_ID_BUREAU", (F.col("MONTHS_BALANCE") - 1).alias("MONTHS_BALANCE"),
+                          F.col("STATUS").alias("to_status"))
+    moves = months.withColumnRenamed("STATUS", "from_status").join(later, ["SK_ID_BUREAU", "MONTHS_BALANCE"]).groupBy(
+        "from_status", "to_status").agg(F.count(F.lit(1)).alias("n_moves"))
     return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_status")))
 
 
