@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import col
 from loanlens.operators.ordered import exact_quantiles, pivot_quantiles
 
-# A Gaussian kernel further than this many bandwidths away contributes less than 1e-14.
-KERNEL_REACH = 8.0
-
 
 def feature_long(df: DataFrame, features: Sequence[str], class_col: str) -> DataFrame:
     """(column_name, <class_col>, value) for non-null feature values."""
@@ -57,9 +54,8 @@ def box_stats(
 def class_density(df: DataFrame, features: Sequence[str], class_col: str = "TARGET", points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid per (feature, class), Scott bandwidth.
 
-    Distinct values are weighted by their counts, and each value only touches
-    the grid points within ``KERNEL_REACH`` bandwidths, so work grows with
-    distinct values rather than rows times grid points.
+    Every value counts at every grid point. Distinct values are weighted by
+    their counts, so work grows with them rather than with the rows.
     """
     long = feature_long(df, features, class_col)
     keys = ["column_name", class_col]
@@ -75,23 +71,14 @@ def class_density(df: DataFrame, features: Sequence[str], class_col: str = "TARG
     step = (F.col("_max") - F.col("_min") + 6 * F.col("_h")) / F.lit(points - 1)
     stats = stats.select(*keys, "_n", "_h", start.alias("_start"), step.alias("_step"))
     weighted = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_w"))
-    reach = KERNEL_REACH * F.col("_h")
-    k_lo = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("_start")) / F.col("_step")).cast("int"))
-    k_hi = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("_start")) / F.col("_step")).cast("int"))
-    touched = weighted.join(F.broadcast(stats), keys).select(
-        *keys, "value", "_w", "_n", "_h", "_start", "_step",
-        F.explode(F.sequence(k_lo, k_hi)).alias("point_index"),
-    )
+    grid = ["_n", "_h", "_start", "_step", "point_index"]
+    touched = weighted.join(F.broadcast(stats), keys).withColumn(
+        "point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_start") + F.col("point_index") * F.col("_step")
     z = (x - F.col("value")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    sums = touched.groupBy(*keys, "point_index").agg(F.sum(kernel).alias("_k"))
-    grid = stats.select(*keys, "_n", "_h", "_start", "_step",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
-    return grid.join(sums, keys + ["point_index"], "left").select(
-        "column_name", col(class_col), F.col("point_index").cast("int").alias("point_index"),
-        (F.col("_start") + F.col("point_index") * F.col("_step")).alias("x"),
-        (F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h"))).alias("density"),
+    return touched.groupBy(*keys, *grid).agg(F.sum(kernel).alias("_k")).select(
+        "column_name", col(class_col), "point_index", x.alias("x"), (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"),
     )
 
 

@@ -1,6 +1,8 @@
 import duckdb
+import numpy as np
 import pytest
 
+from loanlens.operators.distribution import class_density
 from loanlens.plans import profiling as pr
 from loanlens.plans.reference_sql import reference_sql
 from tests.oracle import assert_match, duck
@@ -99,3 +101,14 @@ def test_text_profiles_match_duckdb(spark, folder, request):
                 if nulls:
                     assert miss[(table, c)].n_missing == nulls
                     assert miss[(table, c)].pct_missing == pytest.approx(100.0 * nulls / total)
+
+
+def test_density_counts_values_at_any_distance(spark):
+    values = np.array([0.0] * 60 + [1.0] * 20 + [40.0])
+    df = spark.createDataFrame([(1, float(v)) for v in values], "TARGET int, v double")
+    rows = sorted(class_density(df, ["v"]).collect(), key=lambda r: r.point_index)
+    h = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(-3 * h, 40 + 3 * h, 200)
+    want = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert [r.point_index for r in rows] == list(range(200))
+    assert np.allclose([r.x for r in rows], x) and np.allclose([r.density for r in rows], want, rtol=1e-6, atol=0)
