@@ -1,10 +1,12 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-The documents of each source are dealt to shards and put in a seeded order there, so
-that a (source, shard) cell is one stream of words, repeated for further epochs. Blocks
+The documents of each source are dealt to shards, few enough for a cell to hold many blocks,
+and put in a seeded order there, so that a (source, shard) cell is one stream of words,
+repeated for further epochs. Blocks
 of ``block_words`` words are the seats: the mix's blocks go to sources by highest
 quotients, those of a source to its shards likewise, and a cell gives as many blocks from
-the start of its stream as its quota says. Only one document of a cell can be cut.
+the start of its stream as its quota says. What a cell is too small to give, other cells of
+its source give. Only one document of a cell can be cut.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from loanlens.llm.tables import count_words, first_words, stored
 
 WEIGHTS = (5, 2, 1)
+#: A source has no more shards than leave this many blocks and documents to each on average.
+CELL_BLOCKS, CELL_DOCS = 64, 32
 
 
 def apportion(parties: DataFrame, group: list[str], party: list[str]) -> DataFrame:
@@ -82,10 +86,15 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block_wo
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
                                count_words(F.col(text)).alias("size")), "mix-sizes")
-    shards = max(1, math.ceil(math.sqrt(sized.count()) / 4))
+    most_shards = math.ceil(math.sqrt(sized.count()) / 4)
+    shards = F.greatest(F.lit(1), F.least(F.lit(most_shards), F.floor(F.sum("size") / (CELL_BLOCKS * block_words)),
+                                          F.floor(F.count(F.lit(1)) / CELL_DOCS)))
+    spread = sized.groupBy(name.alias("_name")).agg(shards.alias("_shards"))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    dealt = sized.select("doc_id", "size", "source", name.alias("_name"),
-                         F.pmod(order, F.lit(shards)).alias("_shard"), F.xxhash64(F.lit(seed), order).alias("_order"))
+    # One row per source: a small broadcast.
+    dealt = sized.withColumn("_name", name).join(F.broadcast(spread), "_name").select(
+        "doc_id", "size", "source", "_name", F.pmod(order, F.col("_shards")).alias("_shard"),
+        F.xxhash64(F.lit(seed), order).alias("_order"))
 
     cells = stored(dealt.groupBy("source", "_name", "_shard").agg(F.sum("size").alias("_words")), "mix-cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("_words").alias("source_size")), share, most)
@@ -97,7 +106,12 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, block_wo
         cells.select("_name", "_shard", "_words").join(
             by_source.select("_name", "source_size", "target", F.col("quota").alias("seats")), "_name")
         .withColumn("votes", F.col("_words").cast("double")), ["_name"], ["_name", "_shard"])
-    run = F.least(F.col("quota") * block_words, F.floor(most * F.col("_words"))).cast("long")
+    wanted, limit = F.col("quota") * block_words, F.floor(most * F.col("_words")).cast("long")
+    source_cells = Window.partitionBy("_name")
+    room = F.greatest(F.lit(0), limit - wanted)
+    spare = F.sum(F.greatest(F.lit(0), wanted - limit)).over(source_cells)
+    room_before = F.sum(room).over(source_cells.orderBy("_shard")) - room
+    run = F.least(wanted, limit) + F.greatest(F.lit(0), F.least(room, spare - room_before))
     stream = Window.partitionBy("_name", "_shard").orderBy("_order", "doc_id", "size")
     before = F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     epochs = F.coalesce(F.floor(F.try_divide(F.col("_run"), F.col("_words"))), F.lit(0)).cast("long")

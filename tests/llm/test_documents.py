@@ -131,6 +131,14 @@ def test_source_mix(docs, texts, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mix_takes_small_sources_of_short_texts_whole(spark):
+    large = spark.range(20_000).selectExpr("id AS doc_id", "'b' AS source", "repeat('word ', 20) AS text")
+    small = spark.range(20_000, 20_060).selectExpr("id AS doc_id", "'a' AS source", "repeat('word ', 3 + id % 3) AS text")
+    rows = mixing.mix_sources(large.unionByName(small)).filter("doc_id >= 20000").collect()
+    assert len(rows) == 60 and all(r.target == 2 * 240 and r.taken >= r.size for r in rows)
+    assert 2 * 240 - 16 <= sum(r.taken for r in rows) <= 2 * 240
+
+
 def test_apportionment_equals_seat_by_seat_allocation(spark):
     rng = random.Random(5)
     for seats in (0, 1, 7, 100, 1003):
