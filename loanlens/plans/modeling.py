@@ -22,6 +22,7 @@ from loanlens.operators import metrics as M
 from loanlens.operators import models as ML
 from loanlens.operators import sampling as SA
 from loanlens.operators import scale as SC
+from loanlens.operators.boosting import fit_until_best
 from loanlens.operators.oversample import smote
 from loanlens.plans.preparation import applicant_table, labelled_features
 
@@ -448,21 +449,16 @@ def portfolio_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ out-of-fold boosting
 
-# Boosted trees for out-of-fold scores: learning rate, depth, row sample, round cap and the
-# relative validation-loss gain below which a fold model stops adding trees.
-OOF_PARAMS = {"stepSize": 0.02, "maxDepth": 8, "subsamplingRate": 0.87, "maxIter": 60, "validationTol": 1e-4}
+# Boosted trees for out-of-fold scores: learning rate, depth and row sample. The held-out fold decides their number.
+OOF_PARAMS = {"stepSize": 0.02, "maxDepth": 8, "subsamplingRate": 0.87}
 
 
 def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS) -> dict:
-    """Per fold, boosted trees trained on the other folds and stopped early on the held-out fold.
+    """Per fold, boosted trees trained on the other folds and stopped early on the held-out fold's ROC area.
 
     Returns out-of-fold scores, fold-model scores of unlabelled applicants and
     per-fold importances, all written under one run folder.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-
     apps, features = applicant_table(spark, data_dir)
     labelled = apps.filter(F.col(LABEL).isNotNull())
     fills = I.collect_fills(I.fit_fill_values(labelled, features, "mean"))
@@ -474,13 +470,10 @@ def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS) -> dict:
     folds = spark.read.parquet(f"{work}/folds")
 
     def one(f: int):
-        data = folds.withColumn("label", F.col(LABEL).cast("double")).withColumn("_valid", F.col("fold") == f)
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", stepSize=OOF_PARAMS["stepSize"],
-                            maxDepth=OOF_PARAMS["maxDepth"], subsamplingRate=OOF_PARAMS["subsamplingRate"],
-                            maxIter=OOF_PARAMS["maxIter"], validationIndicatorCol="_valid",
-                            validationTol=OOF_PARAMS["validationTol"], seed=SEED)
-        model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), gbt]).fit(data)
-        oof = ML.score(model, folds.filter(F.col("fold") == f), [KEY, F.col(LABEL).alias("label"), "fold"])
+        held_out = folds.filter(F.col("fold") == f)
+        model = fit_until_best(folds.filter(F.col("fold") != f), held_out, features, OOF_PARAMS | {"seed": SEED},
+                               f"{work}/boosted/{f}", LABEL)
+        oof = ML.score(model, held_out, [KEY, F.col(LABEL).alias("label"), "fold"])
         test = ML.score(model, unlabelled, [KEY]).withColumn("fold", F.lit(f))
         return oof, test, ML.feature_importances(model, features)
 

@@ -1,13 +1,18 @@
 import math
+import os
 import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from loanlens.operators import association as A
 from loanlens.operators import sampling as SA
 from loanlens.operators import treeshap
+from loanlens.operators.boosting import best_length, first_trees, fit_until_best, prefix_areas
+from loanlens.operators.metrics import roc_auc
 from loanlens.operators.neighbors import knn
 from loanlens.operators.oversample import smote
 from loanlens.plans import modeling
@@ -182,3 +187,27 @@ def test_class_weights_change_the_scores(spark):
     df = with_weights(_small_labelled(spark))
     mean = lambda **more: score(fit(df, ["x", "y"], "logistic", {"C": 1.0}, **more), df, []).agg(F.avg("proba")).first()[0]
     assert mean(weight_col="weight") > mean() + 0.1
+
+
+def test_boosting_pauses_before_it_stops():
+    assert best_length([0.5, 0.7, 0.6, 0.7, 0.6], 3) == (2, True)
+    assert best_length([0.5, 0.7, 0.6, 0.7, 0.8], 3) == (5, False)
+    assert best_length([None] * 4, 3) == (1, True)
+
+
+def test_held_out_area_decides_the_number_of_trees(spark):
+    rng = np.random.default_rng(3)
+    rows = [(*map(float, r), int(r.sum() + e > 0)) for r, e in zip(rng.normal(size=(300, 2)), rng.normal(size=300))]
+    df = spark.createDataFrame(rows, "a double, b double, TARGET int").coalesce(1).cache()
+    train, held_out = df.filter("a < 0.3"), df.filter("a >= 0.3")
+    folder = tempfile.mkdtemp(dir="/tmp")
+    model = fit_until_best(train, held_out, ["a", "b"], {"stepSize": 0.3, "maxDepth": 2, "seed": 1}, folder, patience=4)
+    fitted = sorted(os.listdir(folder), key=int)
+    longest, n = GBTClassificationModel.load(f"{folder}/{fitted[-1]}"), model.stages[-1].getNumTrees
+    rows = model.stages[0].transform(held_out.withColumn("label", F.col("TARGET")))
+    areas = prefix_areas(longest, rows, f"{folder}/again")
+    assert len(areas) == int(fitted[-1]) and best_length(areas, 4) == (n, True) and areas[n - 1] == max(areas[:n + 4])
+    for m in {1, n}:
+        shorter = PipelineModel([model.stages[0], first_trees(longest, m)])
+        scores = score(shorter, held_out, [F.col("TARGET").alias("label")])
+        assert roc_auc(scores).first()["auc"] == pytest.approx(areas[m - 1])
