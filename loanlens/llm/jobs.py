@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.config import table_path
-from loanlens.llm import exact, lines, mixing, packing, sharding, simhash, toxicity, urls
+from loanlens.config import run_folder, table_path
+from loanlens.llm import exact, lines, mixing, packing, phrases, search, sharding, simhash, tokenfile, toxicity, urls
 
 SHARDS = 24
 TOXIC_FROM = 0.3
@@ -79,3 +79,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in compressed files, read back from them."""
+    files = run_folder(spark, "llm-token-files")
+    read_back = tokenfile.round_trip(read(spark, data_dir, "documents"), files)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur together most often for their parts."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
