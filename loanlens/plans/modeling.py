@@ -22,7 +22,7 @@ from loanlens.operators import metrics as M
 from loanlens.operators import models as ML
 from loanlens.operators import sampling as SA
 from loanlens.operators import scale as SC
-from loanlens.operators.boosting import fit_until_best
+from loanlens.operators.boosting import PATIENCE, Settings, fit_folds, probabilities
 from loanlens.operators.oversample import smote
 from loanlens.plans.preparation import applicant_table, labelled_features
 
@@ -449,48 +449,27 @@ def portfolio_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ out-of-fold boosting
 
-# Boosted trees for out-of-fold scores: learning rate, depth and row sample. The held-out fold decides their number.
-OOF_PARAMS = {"stepSize": 0.02, "maxDepth": 8, "subsamplingRate": 0.87}
+BOOSTING = Settings(rate=0.02, depth=8, row_share=0.87, seed=SEED)
 
 
-def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS) -> dict:
+def boosted_folds(spark: SparkSession, data_dir: str, k: int = FOLDS, patience: int = PATIENCE) -> dict:
     """Per fold, boosted trees trained on the other folds and stopped early on the held-out fold's ROC area.
 
     Returns out-of-fold scores, fold-model scores of unlabelled applicants and
-    per-fold importances, all written under one run folder.
+    per-fold importances, all written under one run folder. Missing features stay missing.
     """
     apps, features = applicant_table(spark, data_dir)
-    labelled = apps.filter(F.col(LABEL).isNotNull())
-    fills = I.collect_fills(I.fit_fill_values(labelled, features, "mean"))
-    labelled = I.apply_fills(labelled, fills)
-    unlabelled = I.apply_fills(apps.filter(F.col(LABEL).isNull()), fills)
     work = run_folder(spark, "boosted_folds")
-    folds = SA.assign_folds(labelled, KEY, k, SEED)
-    folds.write.parquet(f"{work}/folds")
-    folds = spark.read.parquet(f"{work}/folds")
-
-    def one(f: int):
-        held_out = folds.filter(F.col("fold") == f)
-        model = fit_until_best(folds.filter(F.col("fold") != f), held_out, features, OOF_PARAMS | {"seed": SEED},
-                               f"{work}/boosted/{f}", LABEL)
-        oof = ML.score(model, held_out, [KEY, F.col(LABEL).alias("label"), "fold"])
-        test = ML.score(model, unlabelled, [KEY]).withColumn("fold", F.lit(f))
-        return oof, test, ML.feature_importances(model, features)
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        results = list(pool.map(one, range(1, k + 1)))
-    oof = results[0][0]
-    test = results[0][1]
-    for r in results[1:]:
-        oof, test = oof.unionByName(r[0]), test.unionByName(r[1])
-    oof.write.parquet(f"{work}/oof")
-    test.write.parquet(f"{work}/unlabelled_fold_scores")
-    imp = spark.createDataFrame(
-        [(f, i + 1, v) for i, r in enumerate(results) for f, v in r[2]], "feature string, fold int, importance double"
-    )
-    imp.write.parquet(f"{work}/importance")
-    return {"oof": spark.read.parquet(f"{work}/oof"), "test": spark.read.parquet(f"{work}/unlabelled_fold_scores"),
-            "importance": spark.read.parquet(f"{work}/importance"), "work": work}
+    folds = materialize(SA.assign_folds(apps.filter(F.col(LABEL).isNotNull()), KEY, k, SEED), f"{work}/folds")
+    models = fit_folds(folds, features, f"{work}/boosting", BOOSTING, LABEL, "fold", k, patience)
+    held_out = F.get(probabilities(folds, models, features), F.col("fold") - 1)
+    oof = materialize(folds.select(KEY, F.col(LABEL).alias("label"), "fold", held_out.alias("proba")), f"{work}/oof")
+    unlabelled = apps.filter(F.col(LABEL).isNull())
+    scores = unlabelled.select(KEY, F.posexplode(probabilities(unlabelled, models, features)).alias("fold", "proba"))
+    test = materialize(scores.withColumn("fold", F.col("fold") + 1), f"{work}/unlabelled_fold_scores")
+    shares = [(f, i, float(v)) for i, model in enumerate(models, 1) for f, v in zip(features, model.importances())]
+    imp = materialize(spark.createDataFrame(shares, "feature string, fold int, importance double"), f"{work}/importance")
+    return {"oof": oof, "test": test, "importance": imp, "work": work}
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,14 @@
 import math
-import os
 import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from loanlens.operators import association as A
 from loanlens.operators import sampling as SA
 from loanlens.operators import treeshap
-from loanlens.operators.boosting import best_length, first_trees, fit_until_best, prefix_areas
-from loanlens.operators.metrics import roc_auc
+from loanlens.operators.boosting import Settings, best_length, fit_folds, probabilities
 from loanlens.operators.neighbors import knn
 from loanlens.operators.oversample import smote
 from loanlens.plans import modeling
@@ -195,19 +191,44 @@ def test_boosting_pauses_before_it_stops():
     assert best_length([None] * 4, 3) == (1, True)
 
 
-def test_held_out_area_decides_the_number_of_trees(spark):
+@pytest.fixture(scope="module")
+def folds_of_noisy_rows(spark):
+    """Made-up rows with a missing feature here and there."""
     rng = np.random.default_rng(3)
-    rows = [(*map(float, r), int(r.sum() + e > 0)) for r, e in zip(rng.normal(size=(300, 2)), rng.normal(size=300))]
-    df = spark.createDataFrame(rows, "a double, b double, TARGET int").coalesce(1).cache()
-    train, held_out = df.filter("a < 0.3"), df.filter("a >= 0.3")
-    folder = tempfile.mkdtemp(dir="/tmp")
-    model = fit_until_best(train, held_out, ["a", "b"], {"stepSize": 0.3, "maxDepth": 2, "seed": 1}, folder, patience=4)
-    fitted = sorted(os.listdir(folder), key=int)
-    longest, n = GBTClassificationModel.load(f"{folder}/{fitted[-1]}"), model.stages[-1].getNumTrees
-    rows = model.stages[0].transform(held_out.withColumn("label", F.col("TARGET")))
-    areas = prefix_areas(longest, rows, f"{folder}/again")
-    assert len(areas) == int(fitted[-1]) and best_length(areas, 4) == (n, True) and areas[n - 1] == max(areas[:n + 4])
-    for m in {1, n}:
-        shorter = PipelineModel([model.stages[0], first_trees(longest, m)])
-        scores = score(shorter, held_out, [F.col("TARGET").alias("label")])
-        assert roc_auc(scores).first()["auc"] == pytest.approx(areas[m - 1])
+    rows = [(float(a), None if e > 1 else float(b), 1.0, int(a + b + e > 0), i % 3 + 1)
+            for i, ((a, b), e) in enumerate(zip(rng.normal(size=(300, 2)), rng.normal(size=300)))]
+    return spark.createDataFrame(rows, "a double, b double, same double, TARGET int, fold int").cache()
+
+
+def test_held_out_area_decides_the_number_of_trees(spark, folds_of_noisy_rows):
+    rows, features = folds_of_noisy_rows, ["a", "b", "same"]
+    settings = Settings(rate=0.3, depth=3)
+    fitted = fit_folds(rows, features, tempfile.mkdtemp(dir="/tmp") + "/new", settings, folds=3, patience=5)
+    scored = rows.select("TARGET", "fold", probabilities(rows, fitted, features).alias("p")).collect()
+    for k, model in enumerate(fitted):
+        assert len(model.areas) == len(model.trees) == best_length(model.areas, 5)[0]
+        held_out = [(r.p[k], r.TARGET) for r in scored if r.fold == k + 1]
+        pairs = [(x > y) + (x == y) / 2 for x, good in held_out if good for y, bad in held_out if not bad]
+        assert sum(pairs) / len(pairs) == pytest.approx(model.areas[-1], abs=2e-3) and model.areas[-1] > 0.7
+        shares = model.importances()
+        assert shares.sum() == pytest.approx(1) and shares[2] == 0 and shares.min() >= 0
+
+
+def test_one_tree_equals_plain_splits(spark, folds_of_noisy_rows):
+    rows = folds_of_noisy_rows.toPandas()
+    settings = Settings(rate=1.0, depth=2, row_share=1.1)
+    [model, *_] = fit_folds(folds_of_noisy_rows, ["a"], tempfile.mkdtemp(dir="/tmp") + "/new", settings, folds=3, patience=1)
+    train = rows[rows.fold != 1]
+    y, x, p = train.TARGET.to_numpy(), np.searchsorted(model.cuts[0], train.a), 1 / (1 + np.exp(-model.base))
+    worth = lambda m: (y[m] - p).sum() ** 2 / (m.sum() * p * (1 - p) + 1)
+    gains = {c: worth(x <= c) + worth(x > c) for c in range(62) if min((x <= c).sum(), (x > c).sum()) * p * (1 - p) >= 1}
+    assert model.trees[0].cut[0] == max(gains, key=gains.get) + 1
+    assert model.trees[0].value[1] == pytest.approx((y[x <= model.trees[0].cut[0] - 1] - p).sum() / ((x <= model.trees[0].cut[0] - 1).sum() * p * (1 - p) + 1))
+
+
+def test_blocks_share_the_growing_of_trees(spark, folds_of_noisy_rows):
+    settings, features = Settings(rate=0.3, depth=3, row_share=1.1), ["a", "b"]
+    one, many = (fit_folds(folds_of_noisy_rows, features, tempfile.mkdtemp(dir="/tmp") + "/new", settings, folds=3, patience=2, block_rows=n)
+                 for n in (1000, 80))
+    for a, b in zip(one, many):
+        assert a.areas == b.areas and all((s.feature == t.feature).all() and (s.cut == t.cut).all() for s, t in zip(a.trees, b.trees))
