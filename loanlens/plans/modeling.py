@@ -520,11 +520,11 @@ def model_training_run(spark: SparkSession, data_dir: str, n_trials: int = 20, n
                        ) -> DataFrame:
     """Build the feature table, tune four families on it, deploy the cheapest.
 
-    With ``n_features``, only that many features are kept, by importance. Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
+    The features are those of the stored list or, with ``n_features``, the most important ones of all. Returns the leaderboard with a ``deployed`` flag on the chosen family's rows.
     """
     from loanlens.plans.preparation import feature_table_build
 
-    table = feature_table_build(spark, data_dir)
+    table = feature_table_build(spark, data_dir, every_feature=n_features is not None)
     labelled = table.filter(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("int"))
     features = [c for c in labelled.columns if c not in (KEY, LABEL)]
     labelled = labelled.select(KEY, LABEL, *[F.col(f"`{c}`").cast("double").alias(c) for c in features])

@@ -7,6 +7,9 @@ so scoring jobs reuse it instead of refitting on the rows they score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,18 +98,25 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # ---------------------------------------------------------------- feature table
 
 
-def assemble_feature_table(spark: SparkSession, data_dir: str, vocab: dict[str, dict]) -> DataFrame:
+def stored_feature_list(version: str = "v1") -> list[str]:
+    """The model's features by name, in the order in which training and scoring use them."""
+    return resources.files("loanlens.plans").joinpath("feature_lists", f"{version}.txt").read_text().split()
+
+
+def assemble_feature_table(spark: SparkSession, data_dir: str, vocab: dict[str, dict], wanted: Sequence[str] | None = None) -> DataFrame:
     """Application features left-joined to every history rollup, one row per applicant.
 
     Every rollup is already one row per applicant, so the five joins are
     equi-joins on the same key; their inputs are aggregates, not raw history
-    rows, and Catalyst prunes rollup columns that a stored list drops.
+    rows. With ``wanted``, only those columns are computed, as far as they exist, and
+    histories that have none of them are neither read nor joined.
     """
+    listed = lambda df: [c for c in df.columns if wanted is None or c in (KEY, LABEL) or c in wanted]
     apps = fx.clean_applications(fx.applications(spark, data_dir)).drop("_part")
     app_vocab = {c: v for c, v in vocab.get("application", {}).items() if c not in fx.CODED_COLUMNS}
     apps = one_hot(apps, app_vocab, include_null=False)
     apps = apps.toDF(*case_unique(apps.columns))
-    out = apps
+    out = apps.select(*map(col, listed(apps)))
     for part in [
         fx.bureau_features(spark, data_dir, vocab),
         fx.previous_features(spark, data_dir, vocab.get("previous_application")),
@@ -118,28 +128,37 @@ def assemble_feature_table(spark: SparkSession, data_dir: str, vocab: dict[str,
         clash = ({c.lower() for c in part.columns} & {c.lower() for c in out.columns}) - {KEY.lower()}
         if clash:
             raise ValueError(f"feature name clash between rollups: {sorted(clash)[:5]}")
-        out = out.join(part, KEY, "left")
+        if listed(part) != [KEY]:
+            out = out.join(part.select(*map(col, listed(part))), KEY, "left")
     return out
 
 
 def feature_table_build(
-    spark: SparkSession, data_dir: str, feature_list: list[str] | None = None, out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, feature_list: Sequence[str] | None = None, out_dir: str | None = None,
+    every_feature: bool = False,
 ) -> DataFrame:
     """Build, impute (mode of labelled rows), narrow and save the model's feature table.
 
-    Writes the vocabulary, the raw joined table (cutting the lineage once for
-    the fit and both writes), the fill values and storage types, and the
+    The table has the features of ``feature_list``, by default the stored list, in that order, or
+    ``every_feature`` there is. Writes the list, the vocabulary if a feature needs it, the raw joined table
+    (cutting the lineage once for the fit and both writes), the fill values and storage types, and the
     labelled and unlabelled tables. Fill values and types come from one count
     table per (feature, value): the mode of labelled rows, and each column's
     range and whole-number check over all rows. Returns both parts read back,
-    unlabelled rows with a null TARGET.
+    unlabelled rows with a null TARGET. A listed feature that the tables can't give is an error.
     """
     path = out_dir or run_folder(spark, "feature_table")
-    fx.fit_all_vocabularies(spark, data_dir).write.mode("errorifexists").parquet(f"{path}/vocabulary")
-    vocab = fx.load_vocabularies(spark.read.parquet(f"{path}/vocabulary"))
-    table = assemble_feature_table(spark, data_dir, vocab)
-    if feature_list is not None:
-        table = table.select(KEY, LABEL, *[col(c) for c in feature_list if c not in (KEY, LABEL)])
+    wanted = None if every_feature else [c for c in feature_list or stored_feature_list() if c not in (KEY, LABEL)]
+    # Indicator columns depend on the categories that the tables hold, all others on the schema alone.
+    table = None if every_feature else assemble_feature_table(spark, data_dir, {}, wanted)
+    if table is None or set(wanted) - set(table.columns):
+        fx.fit_all_vocabularies(spark, data_dir).write.mode("errorifexists").parquet(f"{path}/vocabulary")
+        table = assemble_feature_table(spark, data_dir, fx.load_vocabularies(spark.read.parquet(f"{path}/vocabulary")), wanted)
+    if wanted is not None:
+        if missing := sorted(set(wanted) - set(table.columns)):
+            raise ValueError(f"no such features: {missing}")
+        table = table.select(KEY, LABEL, *map(col, wanted))
+        spark.createDataFrame(list(enumerate(wanted, 1)), "place int, feature string").coalesce(1).write.parquet(f"{path}/feature_list")
     table.write.mode("errorifexists").parquet(f"{path}/joined")
     joined = spark.read.parquet(f"{path}/joined")
     features = [c for c in numeric_columns(joined) if c not in (KEY, LABEL)]
