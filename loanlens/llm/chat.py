@@ -4,8 +4,9 @@ Prefix sums of the turns' tokens say where a window ends, always between turns.
 start with the system turn and the latest turns that fit a history budget. The loss mask covers
 each assistant text once: where it is repeated as history it is masked.
 
-Spark brings each conversation together in order; one pass then reads turn by turn and holds no
-more than a window and its history.
+Turns are formatted and their tokens counted where they lie, so that a long conversation is shared by
+all tasks. Spark then brings each conversation together in order; one pass reads turn by turn and holds
+no more than a window and its history.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.tables import filled
-from loanlens.llm.tokens import encoding
+from loanlens.llm.tokens import token_ids
 
 TURN, END = "<|turn|>", "<|end|>"
 #: Breaks up, in texts, what common chat templates read as control strings: <|...|>, <s>, </s>, [INST] and [/INST].
@@ -122,28 +123,34 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
                          tokenizer_dir: str | None = None) -> DataFrame:
     """One row per window: conv_id, window, n_repeated, text, n_tokens and loss, the spans to learn from.
 
-    ``turns`` has conv_id, turn, role and text. Turns go by ``turn``, null last, ties by role and text; null texts and
+    ``turns`` has conv_id, turn, role and text. Turns go by ``turn``, null last, ties by role and formatted text; null texts and
     roles count as empty. The first ``n_repeated`` turns of a window stood in earlier ones. A turn that is larger than the
     budget has a window of its own, without history. Windows of a conversation lie one after the other.
     """
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("n_repeated", pa.int64()), ("text", pa.string()),
                         ("n_tokens", pa.int64()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoding(tokenizer_dir)
+    kind = turns.schema["turn"].dataType.simpleString()
 
-        def formatted(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for _, role, text in rows:
-                head, rest = format_turn(role, text)
-                yield role, head, rest, len(tokens.encode_to_numpy(head + rest, disallowed_special=()))
+    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
+                roles = part.column("role").to_pylist()
+                formed = [format_turn(role, text) for role, text in zip(roles, part.column("text").to_pylist())]
+                tokens = [len(token_ids(head + rest, tokenizer_dir, control=False)) for head, rest in formed]
+                columns = [part.column("conv_id"), part.column("turn"), part.column("role"), pa.array([h for h, _ in formed], pa.string()),
+                           pa.array([r for _, r in formed], pa.string()), pa.array(tokens, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turn", "role", "head", "rest", "tokens"])
 
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(((conv, *window) for conv, rows in _runs(_rows(batches))
-                             for window in _windows(formatted(rows), budget, history)), schema)
+                             for window in _windows((row[1:] for row in rows), budget, history)), schema)
 
-    ordered = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", filled("role").alias("role"),
-                           filled("text").alias("text")).repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.col("turn").asc_nulls_last(), "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInArrow(make, WINDOWS)
+    formed = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", filled("role").alias("role"), filled("text").alias("text")).mapInArrow(
+        form, f"conv_id long, turn {kind}, role string, head string, rest string, tokens long")
+    ordered = formed.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "rest")
+    return ordered.select("conv_id", "role", "head", "rest", "tokens").mapInArrow(make, WINDOWS)
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    centres = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    # Stored, so that Spark can split a centre with very many neighbours when it joins them.
+    centres = stored(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "centres")
     joined = around.join(centres, "a")
     moved = joined.filter("b > a") if larger else joined.filter("b != low").unionByName(
         centres.select("a", F.col("a").alias("b"), "low"))

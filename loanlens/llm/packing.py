@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.llm.tables import filled
-from loanlens.llm.tokens import encoding
+from loanlens.llm.tokens import token_ids
 
 DIMENSIONS, DEPTH = 3, 20
 END = 0
@@ -77,12 +77,11 @@ def pack_documents(docs: DataFrame, length: int = 1024, tokenizer_dir: str | Non
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoding(tokenizer_dir)
         sequence, offset = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             pieces = []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(tokens.encode_to_numpy(value, allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(value, tokenizer_dir), END).astype("<u4")
                 start = 0
                 while start < len(ids):
                     piece = ids[start:start + length - offset]

@@ -45,12 +45,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every document."""
+    """doc_id, fingerprint (a signed long) and text_hash of every document."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(x, shingle) for x in texts], dtype="int64")
 
-    return docs.select(F.col(doc_id).alias("doc_id"), of(F.col(text)).alias("fingerprint"))
+    return docs.select(F.col(doc_id).alias("doc_id"), of(F.col(text)).alias("fingerprint"),
+                       F.xxhash64(text).alias("text_hash"))
 
 
 def bit_counts(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -179,7 +180,7 @@ def near_links(prints: DataFrame, most_bits: int = 4, bucket: int = BUCKET) -> D
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per document: doc_id, fingerprint (a signed long) and component_id, the smallest doc_id reachable.
+    """One row per document: doc_id, fingerprint (a signed long), component_id, the smallest doc_id reachable, and text_hash.
 
     Documents are linked when their fingerprints differ in at most ``most_bits`` bits. A null or blank text has
     fingerprint 0, which is linked like any other. Equal fingerprints are searched once.
@@ -189,12 +190,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, doc_i
     found = connected_components(near_links(distinct, most_bits))
     grouped = stored(distinct.join(found, distinct["id"] == found["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")), "simhash-groups")
-    return prints.join(grouped, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(grouped, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest doc_id of their group of near-duplicates."""
+    """The rows of ``docs`` that have the smallest doc_id of their group of near-duplicates.
+
+    Rows are told apart by doc_id and text: of rows that share a doc_id, each goes or stays by its own text.
+    """
     gone = near_duplicates(docs, shingle, most_bits, doc_id, text).filter("doc_id != component_id").select(
-        F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[doc_id] == gone["_gone"], "left_anti")
+        F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text"))
+    return docs.join(gone, (docs[doc_id] == gone["_gone"]) & (F.xxhash64(docs[text]) == gone["_gone_text"]), "left_anti")

@@ -19,14 +19,16 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.tables import stored
+
 #: Bytes in an n-gram: a short word with its spaces, or the stem of a longer one.
 SIZES = (6, 8)
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 #: Labelled rows that the classifier is fitted on at most.
 MOST_ROWS = 20_000
-#: Buckets that it weighs at most, and how many standard errors their ratio must lie from zero.
-MOST_BUCKETS, LEAST_ERRORS = 20_000, 3.0
+#: How many standard errors a bucket's ratio must lie from zero for the bucket to count.
+LEAST_ERRORS = 4.0
 BLOCK = 1 << 20
 
 
@@ -83,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS,
     chosen = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_labelled"), "toxic").orderBy(
         F.xxhash64("_labelled"), "_labelled", "toxic").limit(most_rows)
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
-    rows = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).select("text", "toxic")
+    rows = stored(texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).select("text", "toxic"), "labelled-texts")
     totals = rows.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     if not totals["toxic"] or not totals["clean"]:
         odds = {(True, False): 30.0, (False, True): -30.0}.get((bool(totals["toxic"]), bool(totals["clean"])), -30.0)
@@ -92,10 +94,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS,
     ratio = (F.log((F.col("toxic") + 1) / F.lit(totals["toxic"] + 2.0)) - F.log((F.col("clean") + 1) / F.lit(totals["clean"] + 2.0)))
     error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
     kept = (_class_counts(rows).select("bucket", ratio.alias("ratio"), (ratio / error).alias("errors"))
-            .filter(F.abs("errors") >= LEAST_ERRORS).orderBy(F.abs("errors").desc(), "bucket").limit(MOST_BUCKETS).collect())
-    buckets = np.array(sorted(r["bucket"] for r in kept), np.int64)
+            .filter(F.abs("errors") >= LEAST_ERRORS).select("bucket", "ratio").toPandas().sort_values("bucket"))  # at most BUCKETS rows
+    buckets = kept["bucket"].to_numpy(np.int64)
     ratios = np.zeros(BUCKETS, np.float32)
-    ratios[buckets] = [r["ratio"] for r in sorted(kept, key=lambda r: r["bucket"])]
+    ratios[buckets] = kept["ratio"]
     marked = ratios != 0
     place = np.zeros(BUCKETS, np.int32)
     place[buckets] = np.arange(len(buckets))

@@ -42,11 +42,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page_
     own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
     parts = own.filter(F.col("url").isNotNull()).select("url").distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    # No longer suffix and no deeper folder than the rules have can match.
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\."))).alias("labels"), F.max(F.size(F.split(_folder(F.col("path")), "(?<=/)"))).alias("steps")).first()
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - F.lit((deepest["labels"] or 1) - 1)), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.split(_folder(F.col("path")), "(?<=/)")
-    folders = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.array_join(F.slice(steps, F.lit(1), i), ""))
+    folders = F.transform(F.sequence(F.lit(0), F.least(F.size(steps), F.lit(deepest["steps"] or 0))), lambda i: F.array_join(F.slice(steps, F.lit(1), i), ""))
     digest = lambda host, folder: F.sha2(F.concat(host, F.lit("\n"), folder), 256)
     looked = (
         parts.select("url", "path", F.explode(suffixes).alias("_host"), F.array_distinct(folders).alias("_folders"))

@@ -42,6 +42,19 @@ def test_conversations_survive_formatting(spark):
     assert chat.format_conversations(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_long_runs_of_spaces_are_formatted(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a" + " " * 1_100_000 + "b")], TURNS)
+    [window] = chat.format_conversations(turns).collect()
+    assert chat.read_turns(window.text) == [("user", "a" + " " * 1_100_000 + "b")] and window.n_tokens > 1_000_000
+
+
+def test_long_urls_take_no_longer_than_their_rules(spark):
+    rules = spark.createDataFrame([("block", "a.com", "/x/x/")], "verdict string, host string, path string")
+    long = "http://" + "b." * 2000 + "a.com/" + "x/" * 20_000
+    [found] = urls.judge_urls(spark.createDataFrame([(1, long)], "page_id long, url string"), rules).collect()
+    assert (found.rule, found.verdict) == ("a.com/x/x/", "block")
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "a.com", "/en/"), ("allow", "w.a.com", "/en/"), ("block", "net", "/e"), ("block", "org", ""),
              ("allow", "net", "/en/x")]

@@ -75,6 +75,13 @@ def test_exact_duplicates(docs, texts, no_docs):
     assert exact.exact_duplicates(no_docs).count() == 0
 
 
+def test_duplicate_filter_sends_one_row_per_word_and_task(spark, capsys):
+    hashed = spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("text_sha256"))
+    exact._repeats(exact._signed(hashed, 4)).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange")[-1]
+    assert "HashAggregate(keys=[_word" in before_shuffle and "partial_bit_or" in before_shuffle
+
+
 def test_shared_lines(docs, texts, no_docs):
     key = lambda line: line.strip(lines.BLANKS).translate(LOWER)
     held = defaultdict(set)
@@ -238,6 +245,12 @@ def test_packing_keeps_every_token(docs, texts, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_packing_takes_long_runs_of_spaces(spark):
+    text = "a" + " " * 1_100_000 + "b"
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert pieces.agg(F.sum("length")).first()[0] == pieces.first().doc_tokens > 1_000_000
+
+
 def test_vocabulary_gives_the_ids_of_its_own_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     ids = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

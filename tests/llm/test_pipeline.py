@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,3 +38,25 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert gone <= set(near) and len(gone) >= 3
     assert set(kept["packing"]) == set(kept["source mix"]) <= set(kept["near duplicates"])
     assert corpus_pipeline.run(spark, folder).count() > 100
+
+
+def test_repeated_rows_and_shared_ids_neither_vanish_nor_multiply(spark):
+    """Made-up rows: one written three times, two texts under one doc_id, and a column that an operator uses too."""
+    words = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(1, words(1), "a", 7), (1, words(1), "a", 7), (1, words(1), "a", 7), (2, words(2), "a", 7), (2, words(3), "a", 7), (3, words(3), "a", 7),
+            (None, words(4), "a", 7), (5, None, "a", 7), (6, words(2), "b", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int").withColumn("n_chars", F.length("text").cast("long"))
+    want = Counter({(1, words(1)): 3, (3, words(3)): 1, (None, words(4)): 1, (5, None): 1, (6, words(2)): 1})
+    folder = tempfile.mkdtemp(dir="/tmp")
+    for stage in (corpus_pipeline.remove_exact_duplicates, corpus_pipeline.remove_near_duplicates):
+        docs = stage(spark, docs, folder)
+        assert Counter((r.doc_id, r.text) for r in docs.collect()) == want
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, folder)
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter({1: 3, 3: 1, None: 1, 6: 1}) and mixed.columns == docs.columns
+
+
+def test_empty_tables(spark):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    spark.createDataFrame([], DOCS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
