@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,36 +87,46 @@ def class_density(df: DataFrame, features: Sequence[str], class_col: str = "TARG
 def pearson_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Correlation of each unordered feature pair over rows where both are present.
 
-    Each row emits one (pair, x, y) entry per pair where both values exist, and
-    one grouped aggregation computes every pair's moments after map-side
-    partial aggregation. Null when fewer than two complete rows or when either
-    side is constant on them.
+    Each task adds up one matrix of counts, sums and products for all pairs, and
+    the matrices are merged, so no row is multiplied. Values are taken from the
+    column's mean, which keeps the sums exact enough for large values. Null when
+    fewer than two complete rows, or when a side is constant or not finite on them.
     """
-    pairs = [(a, b) for i, b in enumerate(features) for a in features[:i]]
-    entries = F.array(
-        *[
-            F.when(
-                col(a).isNotNull() & col(b).isNotNull(),
-                F.struct(F.lit(i).alias("pair"), col(a).cast("double").alias("x"), col(b).cast("double").alias("y")),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
-    )
-    long = df.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
-    moments = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.covar_samp("x", "y").alias("_c"),
-        F.var_samp("x").alias("_vx"),
-        F.var_samp("y").alias("_vy"),
-    )
-    names = df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
-    )
-    corr = F.when(
-        (F.col("n_pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy")))),
-    )
-    return names.join(moments, "pair", "left").select(
-        "column_a", "column_b", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
-        corr.alias("corr"),
-    )
+    k = len(features)
+    values = df.select([col(c).cast("double").alias(f"v{i}") for i, c in enumerate(features)])
+    finite = [F.when(F.abs(f"v{i}") < math.inf, F.col(f"v{i}")) for i in range(k)]
+    centre = np.array([m or 0.0 for m in values.agg(*[F.avg(v) for v in finite]).first()])
+    # Row a, column b of each: over rows that have both, what is known of column a.
+    names = ["n", "sum", "squares", "product", "low", "high"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, k, k))
+        low, high = np.full((k, k), math.inf), np.full((k, k), -math.inf)
+        for batch in batches:
+            there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            raw = np.column_stack([c.fill_null(0.0).to_numpy() for c in batch.columns])
+            x = np.where(there & np.isfinite(raw), raw - centre, 0.0)
+            both = there.astype(float)
+            total += [both.T @ both, x.T @ both, (x * x).T @ both, x.T @ x]
+            for b in range(k):
+                rows = there[:, b]
+                if rows.any():
+                    low[:, b] = np.minimum(low[:, b], np.where(there[rows], raw[rows], math.inf).min(axis=0))
+                    high[:, b] = np.maximum(high[:, b], np.where(there[rows], raw[rows], -math.inf).max(axis=0))
+        a, b = np.indices((k, k), dtype=np.int32).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in [a, b, *total.reshape(4, -1), low.ravel(), high.ravel()]], ["a", "b", *names])
+
+    merged = values.mapInArrow(add_up, "a int, b int, " + ", ".join(f"{c} double" for c in names)).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in names[:4]], F.min("low").alias("low"), F.max("high").alias("high"))
+    varies = (F.col("high") > F.col("low")) & (F.col("low") > -math.inf) & (F.col("high") < math.inf)
+    side = merged.select("a", "b", "n", "sum", "product", varies.alias("varies"),
+                         (F.col("squares") - F.col("sum") * F.col("sum") / F.greatest("n", F.lit(1.0))).alias("spread"))
+    other = side.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sum").alias("sum_b"),
+                        F.col("varies").alias("varies_b"), F.col("spread").alias("spread_b"))
+    pairs = df.sparkSession.createDataFrame(
+        [(i, j, features[i], features[j]) for j in range(k) for i in range(j)], "a int, b int, column_a string, column_b string")
+    together = F.col("product") - F.col("sum") * F.col("sum_b") / F.greatest("n", F.lit(1.0))
+    corr = F.when(F.col("varies") & F.col("varies_b") & (F.col("spread") > 0) & (F.col("spread_b") > 0),
+                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), together / F.sqrt("spread") / F.sqrt("spread_b"))))
+    return pairs.join(side, ["a", "b"], "left").join(other, ["a", "b"], "left").select(
+        "column_a", "column_b", F.coalesce(F.col("n").cast("bigint"), F.lit(0)).alias("n_pairs"), corr.alias("corr"))

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.config import run_folder
 from loanlens.functions.columns import col
 
 DEFAULT_PROBES = 256
@@ -128,6 +129,25 @@ def row_numbers(
     )
 
 
+def range_row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Add ``_rank`` (0, 1, ...) in ``order_cols`` order within each group, for any orderable columns.
+
+    Rows are cut into ranges over all order columns together, so that many rows with an equal first one still
+    spread over tasks. The cut is stored, since later steps must see the same ranges.
+    """
+    path = run_folder(df.sparkSession, "ranks")
+    df.repartitionByRange(*[col(c) for c in [*group_cols, *order_cols]]).withColumn(
+        "_range", F.spark_partition_id()).write.parquet(path)
+    cut = df.sparkSession.read.parquet(path)
+    # One row per group and range.
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*[col(c) for c in order_cols]))
+    return cut.withColumn("_within", within).join(offsets, [*group_cols, "_range"]).select(
+        *[col(c) for c in df.columns], (F.col("_before") + F.col("_within") - 1).alias("_rank"))
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],

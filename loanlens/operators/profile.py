@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.config import run_folder
 from loanlens.functions.columns import col
-from loanlens.operators.ordered import exact_quantiles, pivot_quantiles, range_bounds, row_numbers
+from loanlens.operators.ordered import exact_quantiles, pivot_quantiles, range_row_numbers
 
 Tables = Mapping[str, DataFrame]
 
@@ -151,37 +152,54 @@ def missing_summary(tables: Tables) -> DataFrame:
     )
 
 
+QUARTILES = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+#: Sketched quantiles around each quartile; the outermost ones enclose it.
+AROUND = [round(q + step / 5000, 4) for q in QUARTILES for step in range(-5, 6)]
+#: From this many values on, the enclosing quantiles lie several ranks beyond the sketch's error.
+NARROWED_FROM = 10_000
+
+
+def _near_quartiles(value: Column, n: Column, around: Column) -> Column:
+    """``value`` where a quartile can lie; elsewhere the nearest limit in order, so that ranks stay as they are."""
+    size = len(AROUND) // len(QUARTILES)
+    near = F.when(n < NARROWED_FROM, value)
+    for first in range(0, len(AROUND), size):
+        low, high = around[first], around[first + size - 1]
+        near = near.when(value <= low, low).when(value <= high, value)
+    return near.otherwise(around[len(AROUND) - 1])
+
+
 def describe_numeric(tables: Tables, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric column.
 
     Exact quartiles interpolate at (n - 1) * q; the approximate variant uses a
     quantile sketch with rank error at most n / ``accuracy``. The moments and
-    the sketch that cuts each column into value ranges come from one
-    aggregation over the long table; the exact quartiles then need one more.
+    the sketch come from one aggregation, stored as one row per column. Exact
+    quartiles need a second pass, in which only the values near a quartile are
+    told apart: under 1% of a large column is shuffled and sorted.
     """
     long = numeric_long(tables)
     keys = ["table_name", "column_name"]
-    sketch = (
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy) if approximate else range_bounds(F.col("value"))
-    )
+    probes = list(QUARTILES) if approximate else AROUND
     moments = long.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        sketch.alias("_q"),
+        F.percentile_approx("value", probes, accuracy if approximate else 10000).alias("_q"),
     )
     if approximate:
-        quart = moments.select(
-            *keys, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
-        )
-    else:
-        bounds = moments.select(*keys, F.coalesce(F.col("_q"), F.array().cast("array<double>")).alias("_bounds"))
-        quart = pivot_quantiles(
-            exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75], bounds=F.broadcast(bounds)), keys,
-            {0.25: "p25", 0.5: "p50", 0.75: "p75"},
-        )
+        return moments.select(
+            *keys, "n", "mean", "std", "min", *[F.col("_q")[i].alias(c) for i, c in enumerate(QUARTILES.values())], "max")
+    path = run_folder(long.sparkSession, "describe_numeric")
+    moments.write.parquet(path)
+    moments = long.sparkSession.read.parquet(path)
+    # One row per column of the schema.
+    near = long.join(F.broadcast(moments.select(*keys, "n", "_q")), keys).filter(F.col("value").isNotNull()).select(
+        *keys, _near_quartiles(F.col("value"), F.col("n"), F.col("_q")).alias("value"))
+    bounds = moments.select(*keys, F.coalesce(F.array_distinct("_q"), F.array().cast("array<double>")).alias("_bounds"))
+    quart = pivot_quantiles(exact_quantiles(near, keys, "value", list(QUARTILES), bounds=bounds), keys, QUARTILES)
     return moments.join(quart, keys, "left").select(
         *keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
@@ -221,7 +239,7 @@ def category_frequency(tables: Tables, exclude: Mapping[str, Sequence[str]] | No
     long = string_long(tables, exclude).filter(F.col("value").isNotNull())
     keys = ["table_name", "column_name"]
     per_value = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = row_numbers(per_value.withColumn("_neg", -F.col("n_rows")), keys, ["_neg", "value"])
+    ranked = range_row_numbers(per_value.withColumn("_neg", -F.col("n_rows")), keys, ["_neg", "value"])
     totals = per_value.groupBy(*keys).agg(F.sum("n_rows").alias("_total"))
     return ranked.join(F.broadcast(totals), keys).select(
         *keys, "value", "n_rows",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import treeshap
@@ -23,23 +23,23 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reasons(contributions: DataFrame, top: int = TOP_REASONS) -> DataFrame:
-    """Largest contributions by size per applicant, a remainder row, and the running total from the base."""
-    # A window per applicant spans one row per model feature.
-    w = Window.partitionBy(KEY).orderBy(F.abs("contribution").desc(), "feature")
-    ranked = contributions.withColumn("rank", F.row_number().over(w).cast("int"))
-    head = ranked.filter(F.col("rank") <= top).select(KEY, "rank", "feature", "contribution", "base_value")
-    rest = ranked.filter(F.col("rank") > top).groupBy(KEY).agg(
-        F.sum("contribution").alias("contribution"), F.first("base_value").alias("base_value")
-    )
-    keys = contributions.select(KEY, "base_value").distinct()
-    rest = keys.join(rest.drop("base_value"), KEY, "left").select(
-        KEY, F.lit(top + 1).alias("rank"), F.lit("other").alias("feature"),
-        F.coalesce(F.col("contribution"), F.lit(0.0)).alias("contribution"), "base_value",
-    )
-    both = head.unionByName(rest)
-    upto = Window.partitionBy(KEY).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return both.select(KEY, "rank", "feature", "contribution",
-                       (F.col("base_value") + F.sum("contribution").over(upto)).alias("cumulative"), "base_value")
+    """Largest contributions by size per applicant, a remainder row, and the running total from the base.
+
+    Equal sizes go by feature name. The remainder, ``other``, is there even if it is nothing.
+    """
+    # An applicant has one row per model feature, so its list stays short.
+    reason = F.struct((-F.abs("contribution")).alias("size"), "feature", "contribution")
+    ordered = contributions.groupBy(KEY).agg(
+        F.first("base_value").alias("base_value"), F.sort_array(F.collect_list(reason)).alias("all"))
+    total = lambda reasons: F.aggregate(reasons, F.lit(0.0), lambda so_far, r: so_far + r["contribution"])
+    rest = F.struct(F.lit(0.0).alias("size"), F.lit("other").alias("feature"),
+                    total(F.slice("all", top + 1, F.greatest(F.size("all"), F.lit(1)))).alias("contribution"))
+    listed = ordered.withColumn("shown", F.concat(F.slice("all", 1, top), F.array(rest)))
+    rows = listed.select(KEY, "base_value", "shown", F.posexplode("shown").alias("place", "reason"))
+    last = F.col("place") + 1 == F.size("shown")
+    return rows.select(
+        KEY, F.when(last, top + 1).otherwise(F.col("place") + 1).alias("rank"), "reason.feature", "reason.contribution",
+        (F.col("base_value") + total(F.slice("shown", F.lit(1), F.col("place") + 1))).alias("cumulative"), "base_value")
 
 
 def applicant_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,14 @@ def test_streaming_scoring_decides_once_and_reloads_its_model(spark, sf_tiny):
     assert len(first) and first.REQUEST_ID.is_unique
     assert_match(again, first, ["REQUEST_ID"])
     assert spark.read.parquet(f"{work}/model").count() == 1
+
+
+def test_late_copies_are_not_decided_again(spark, sf_tiny):
+    log = read_table(spark, sf_tiny, "score_requests")
+    source, work = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    log.coalesce(1).write.mode("append").parquet(source)
+    first = sr.streaming_scoring(spark, sf_tiny, work_dir=work, source=source).toPandas()
+    log.coalesce(1).write.mode("append").parquet(source)  # every request once more
+    sr.streaming_scoring(spark, sf_tiny, work_dir=work, source=source)
+    decided = spark.read.parquet(f"{work}/decisions")
+    assert decided.count() == len(first) == decided.select("REQUEST_ID").distinct().count()

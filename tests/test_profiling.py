@@ -1,8 +1,11 @@
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from loanlens.operators.distribution import class_density
+from loanlens.operators.distribution import class_density, pearson_pairs
+from loanlens.operators.profile import category_frequency, describe_numeric
 from loanlens.plans import profiling as pr
 from loanlens.plans.reference_sql import reference_sql
 from tests.oracle import assert_match, duck
@@ -58,14 +61,49 @@ def test_missing_and_repeats_on_odd_tables(spark, odd_dir):
 
 
 def test_pearson_constant_pair_is_null(spark):
-    from loanlens.operators.distribution import pearson_pairs
-
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0)], "a double, b double, c double")
     got = {(r["column_a"], r["column_b"]): (r["n_pairs"], r["corr"]) for r in pearson_pairs(df, ["a", "b", "c"]).collect()}
     assert got[("a", "b")][0] == 2 and got[("a", "b")][1] == pytest.approx(1.0)
     assert got[("a", "c")] == (3, None)
 
 
+def test_pearson_pairs_match_pandas_with_gaps_and_far_offsets(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 4)) @ rng.normal(size=(4, 4)) + [0, 1e6, -50, 3]
+    table = pd.DataFrame(x, columns=list("abcd")).mask(rng.random((400, 4)) < 0.3)
+    rows = [tuple(None if v != v else float(v) for v in r) for r in table.to_numpy()]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    got = pearson_pairs(df, list("abcd")).collect()
+    assert [(r.column_a, r.column_b) for r in sorted(got, key=lambda r: (r.column_b, r.column_a))] == [
+        ("a", "b"), ("a", "c"), ("b", "c"), ("a", "d"), ("b", "d"), ("c", "d")]
+    for r in got:
+        pair = table[[r.column_a, r.column_b]].dropna()
+        assert r.n_pairs == len(pair) and r.corr == pytest.approx(pair.corr().iloc[0, 1], rel=1e-9)
+
+
+def test_pearson_pairs_of_an_empty_table(spark):
+    got = pearson_pairs(spark.createDataFrame([], "a double, b int"), ["a", "b"]).collect()
+    assert [tuple(r) for r in got] == [("a", "b", 0, None)]
+
+
+def test_quartiles_of_long_columns_are_exact(spark):
+    rng = np.random.default_rng(3)
+    table = pd.DataFrame({"wide": rng.normal(size=40_001) ** 3, "tied": rng.integers(0, 7, 40_001).astype(float),
+                          "steps": np.where(rng.random(40_001) < 0.25, 0.0, rng.random(40_001) + 5)})
+    got = {r.column_name: r for r in describe_numeric({"t": spark.createDataFrame(table).repartition(6)}).collect()}
+    for name, values in table.items():
+        r = got[name]
+        assert [r.p25, r.p50, r.p75] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
+        assert (r.n, r.min, r.max) == (40_001, values.min(), values.max())
+
+
+def test_values_seen_once_are_ranked_over_many_tasks(spark):
+    df = spark.range(30_000).select(F.format_string("v%05d", "id").alias("c")).union(spark.createDataFrame([("v00007",)], "c string"))
+    got = category_frequency({"t": df}).select("value", "rank").toPandas().set_index("value")["rank"]
+    assert got["v00007"] == 1 and got["v00000"] == 2 and got["v00008"] == 9 and got["v29999"] == 30_000
+    assert got.is_unique
+
+
 def _text_columns(con, path):
     return [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM '{path}'").fetchall() if r[1] == "VARCHAR"]
 
