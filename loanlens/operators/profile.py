@@ -7,13 +7,12 @@ many columns cost one pass and one shuffle rather than one job per column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.config import run_folder
 from loanlens.functions.columns import col
 from loanlens.operators.ordered import exact_quantiles, pivot_quantiles, range_row_numbers
 
@@ -34,8 +33,14 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def numeric_long(tables: Tables, exclude: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """(table_name, column_name, value double) for every numeric cell, nulls kept."""
+def numeric_long(
+    tables: Tables, exclude: Mapping[str, Sequence[str]] | None = None,
+    change: Callable[[str, str, Column], Column] = lambda table, column, value: value,
+) -> DataFrame:
+    """(table_name, column_name, value double) for every numeric cell, nulls kept.
+
+    ``change`` makes a column's values from its table's name, its own name and the values as doubles.
+    """
     parts = []
     for name, df in tables.items():
         skip = set((exclude or {}).get(name, ()))
@@ -43,7 +48,7 @@ def numeric_long(tables: Tables, exclude: Mapping[str, Sequence[str]] | None = N
         if not cols:
             continue
         parts.append(
-            df.select([col(c).cast("double").alias(c) for c in cols])
+            df.select([change(name, c, col(c).cast("double")).alias(c) for c in cols])
             .unpivot([], cols, "column_name", "value")
             .select(F.lit(name).alias("table_name"), "column_name", "value")
         )
@@ -159,14 +164,14 @@ AROUND = [round(q + step / 5000, 4) for q in QUARTILES for step in range(-5, 6)]
 NARROWED_FROM = 10_000
 
 
-def _near_quartiles(value: Column, n: Column, around: Column) -> Column:
+def _near_quartiles(value: Column, around: Sequence[float]) -> Column:
     """``value`` where a quartile can lie; elsewhere the nearest limit in order, so that ranks stay as they are."""
     size = len(AROUND) // len(QUARTILES)
-    near = F.when(n < NARROWED_FROM, value)
+    near = F.when(value.isNull(), None)
     for first in range(0, len(AROUND), size):
         low, high = around[first], around[first + size - 1]
         near = near.when(value <= low, low).when(value <= high, value)
-    return near.otherwise(around[len(AROUND) - 1])
+    return near.otherwise(around[-1])
 
 
 def describe_numeric(tables: Tables, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
@@ -174,7 +179,7 @@ def describe_numeric(tables: Tables, approximate: bool = False, accuracy: int =
 
     Exact quartiles interpolate at (n - 1) * q; the approximate variant uses a
     quantile sketch with rank error at most n / ``accuracy``. The moments and
-    the sketch come from one aggregation, stored as one row per column. Exact
+    the sketch come from one aggregation with one row per column. Exact
     quartiles need a second pass, in which only the values near a quartile are
     told apart: under 1% of a large column is shuffled and sorted.
     """
@@ -192,12 +197,12 @@ def describe_numeric(tables: Tables, approximate: bool = False, accuracy: int =
     if approximate:
         return moments.select(
             *keys, "n", "mean", "std", "min", *[F.col("_q")[i].alias(c) for i, c in enumerate(QUARTILES.values())], "max")
-    path = run_folder(long.sparkSession, "describe_numeric")
-    moments.write.parquet(path)
-    moments = long.sparkSession.read.parquet(path)
     # One row per column of the schema.
-    near = long.join(F.broadcast(moments.select(*keys, "n", "_q")), keys).filter(F.col("value").isNotNull()).select(
-        *keys, _near_quartiles(F.col("value"), F.col("n"), F.col("_q")).alias("value"))
+    fitted = moments.collect()
+    around = {(r["table_name"], r["column_name"]): r["_q"] for r in fitted if r["n"] >= NARROWED_FROM}
+    moments = long.sparkSession.createDataFrame(fitted, moments.schema)
+    near = numeric_long(tables, change=lambda table, column, value: (
+        _near_quartiles(value, around[table, column]) if (table, column) in around else value))
     bounds = moments.select(*keys, F.coalesce(F.array_distinct("_q"), F.array().cast("array<double>")).alias("_bounds"))
     quart = pivot_quantiles(exact_quantiles(near, keys, "value", list(QUARTILES), bounds=bounds), keys, QUARTILES)
     return moments.join(quart, keys, "left").select(
