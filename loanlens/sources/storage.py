@@ -12,17 +12,26 @@ from loanlens.sources.schemas import ALL_TABLES
 from loanlens.sources.tables import read_table
 
 
+def row_totals(df: DataFrame) -> DataFrame:
+    """One row that tells a table's multiset of rows from any other: ``n`` rows, and two sums of their 64-bit hashes.
+
+    Rows needn't be sorted or moved for it. Two unequal tables agree in all three with a chance of about 1 in 2^128.
+    """
+    # Hashes skip nulls, so the columns that are null are hashed too.
+    nulls = F.concat_ws("", *[F.when(col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    total = lambda salt: F.coalesce(F.sum(F.xxhash64(F.lit(salt), nulls, *[col(c) for c in df.columns]).cast("decimal(20,0)")), F.lit(0))
+    return df.agg(F.count(F.lit(1)).alias("n"), total("first").alias("first"), total("second").alias("second"))
+
+
+def same_types(a: DataFrame, b: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One-row table: true when both have the same columns, types and multiset of rows (nulls equal)."""
-    spark = a.sparkSession
-    if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
-        return spark.createDataFrame([(False,)], "same boolean")
-    cols = [col(c) for c in a.columns]
-    left = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    right = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [left[c].eqNullSafe(right[c]) for c in a.columns] + [left["_n"] == right["_n"]]
-    unmatched = left.join(right, cond, "full_outer").filter(left["_n"].isNull() | right["_n"].isNull())
-    return unmatched.agg((F.count(F.lit(1)) == 0).alias("same"))
+    """One-row table: rows of ``a`` and of ``b``, and whether both have the same columns, types and multiset of rows (nulls equal)."""
+    left, right = row_totals(a).select(F.struct("*").alias("a")), row_totals(b).select(F.struct("*").alias("b"))
+    return left.join(right).select(
+        F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"), (F.lit(same_types(a, b)) & (F.col("a") == F.col("b"))).alias("same"))
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,13 +42,9 @@ def table_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
         df = read_table(spark, data_dir, name)
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
         back = spark.read.parquet(f"{path}/{name}")
-        n_w = df.agg(F.count(F.lit(1)).alias("n_written"))
-        n_r = back.agg(F.count(F.lit(1)).alias("n_read"))
-        parts.append(
-            n_w.join(n_r).join(same_rows(df, back)).select(
-                F.lit(name).alias("table_name"), "n_written", "n_read", F.col("same").alias("same_rows")
-            )
-        )
+        parts.append(same_rows(df, back).select(
+            F.lit(name).alias("table_name"), F.col("n_a").alias("n_written"), F.col("n_b").alias("n_read"),
+            F.col("same").alias("same_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
