@@ -54,7 +54,8 @@ def compare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(KEY).alias("REFERENCE_ID"), F.col(LABEL).alias("_ref_label"),
         F.array(*[F.col(f).cast("double") for f in features]).alias("_ref"),
     )
-    joined = pairs.join(current, KEY).join(reference, "REFERENCE_ID")
+    # Stored files are far smaller than their rows in memory, so a small file is no reason to send a copy to each machine.
+    joined = pairs.join(current.hint("merge"), KEY).join(reference.hint("merge"), "REFERENCE_ID")
     names = F.array(*[F.lit(f) for f in features])
     entries = F.arrays_zip(names.alias("feature"), F.col("_cur").alias("current_value"),
                            F.col("_ref").alias("reference_value"))
