@@ -1,5 +1,8 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from loanlens.operators import treeshap
 from loanlens.plans.explain import top_reasons
 
 
@@ -12,3 +15,13 @@ def test_top_reasons_add_up_to_the_score(spark):
     assert [r[:3] for r in got] == [r[:3] for r in want]
     for r, w in zip(got, want):
         assert r[3:] == pytest.approx(w[3:])
+
+
+def test_rows_of_one_file_are_explained_by_several_tasks(spark):
+    cuts = treeshap.Tree(*map(np.array, ([1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [0, -1, 1, -1, -1], [0.5, 0, 0.2, 0, 0],
+                                         [0, 0.1, 0, 0.3, 0.9], [10.0, 4, 6, 3, 3])))
+    rows = spark.range(0, 9000, 1, 1).selectExpr("id AS k", "id % 10 / 10D AS a", "id % 7 / 7D AS b")
+    found = treeshap.explain(rows, "k", ["a", "b"], [cuts])
+    assert found.rdd.getNumPartitions() > 1
+    sums = found.groupBy("k").agg(F.sum("contribution").alias("c"), F.first("base_value").alias("b"), F.first("proba").alias("p"))
+    assert sums.count() == 9000 and sums.filter("abs(b + c - p) > 1e-9").count() == 0
