@@ -25,3 +25,10 @@ def test_rows_of_one_file_are_explained_by_several_tasks(spark):
     assert found.rdd.getNumPartitions() > 1
     sums = found.groupBy("k").agg(F.sum("contribution").alias("c"), F.first("base_value").alias("b"), F.first("proba").alias("p"))
     assert sums.count() == 9000 and sums.filter("abs(b + c - p) > 1e-9").count() == 0
+
+
+def test_reasons_of_explained_rows_lead_from_the_base_to_the_score(spark):
+    one_cut = treeshap.Tree(*map(np.array, ([1, -1, -1], [2, -1, -1], [0, -1, -1], [0.5, 0, 0], [0, 0.1, 0.7], [10.0, 6, 4])))
+    rows = spark.createDataFrame([(1, 0.0, 5.0), (2, 1.0, 5.0)], "SK_ID_CURR long, a double, b double")
+    last = top_reasons(treeshap.explain(rows, "SK_ID_CURR", ["a", "b"], [one_cut])).filter("feature = 'other'").orderBy("SK_ID_CURR").collect()
+    assert [r["cumulative"] for r in last] == pytest.approx([0.1, 0.7])
