@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +31,7 @@ OUTSIDE = BREAKS | byte_class(" \t")
 SHARD_BYTES = 10 << 20
 #: Places of the bitmap of frequent phrases: 16 MB.
 BITMAP_BITS = 1 << 27
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Ranks are taken in this many parts of a language before the last one.
 RANK_PARTS = 64
 
@@ -106,6 +106,32 @@ def extend(index: WordIndex, phrases: Phrases, to_left: bool) -> Phrases:
     return Phrases(ids, n, *((start, other) if to_left else (other, start))).where(word > 0)
 
 
+def byte_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string: its bytes as the digits of a number in an odd base, then mixed."""
+    _, ends, data = values.buffers()
+    width = np.int64 if pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type) else np.int32
+    ends = np.frombuffer(ends, width)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    size = np.diff(ends)
+    h = np.zeros(len(values), np.uint64)
+    if len(values) and ends[-1] > ends[0]:
+        raw = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
+        powers = np.cumprod(np.full(int(size.max()), HASH_BASE))
+        digits = (raw + np.uint64(1)) * powers[np.arange(len(raw)) - np.repeat(ends[:-1] - ends[0], size)]
+        filled = size > 0
+        h[filled] = np.add.reduceat(digits, (ends[:-1] - ends[0])[filled])
+    h = (h ^ h >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ h >> np.uint64(29)
+
+
+def numbered(values: np.ndarray, many: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values (0 to ``many`` - 1) in order, and the place of each value among them."""
+    if many > 8 * len(values):
+        return np.unique(values, return_inverse=True)
+    seen = np.zeros(many, bool)
+    seen[values] = True
+    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[values]
+
+
 def phrase_hashes(word_hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """A hash for each row of ids, from the hashes of its words."""
     h = np.full(len(ids), ids.shape[1], np.uint64)
@@ -142,7 +168,8 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.A
         words = split_words(table.column("text").combine_chunks(), OUTSIDE, BREAKS)
         lang = table.column("lang").combine_chunks().dictionary_encode()
         many = max(len(words.dictionary), 1)
-        pair, ids = np.unique(lang.indices.to_numpy(zero_copy_only=False)[words.text].astype(np.int64) * many + words.codes, return_inverse=True)
+        of_text = lang.indices.to_numpy(zero_copy_only=False).astype(np.int64) * many
+        pair, ids = numbered(of_text[words.text] + words.codes, many * len(lang.dictionary))
         new_piece = np.append(True, (np.diff(words.breaks) != 0) | (np.diff(words.text) != 0))[:len(ids)]
         place = np.arange(len(ids)) + np.cumsum(new_piece)
         sequence = np.zeros(len(ids) + int(new_piece.sum()) + 1, np.int64)
@@ -170,8 +197,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text: s
     own = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def hashes_of(langs: pa.Array, words: pa.Array) -> np.ndarray:
-        own = (xxhash.xxh64_intdigest(w, xxhash.xxh32_intdigest(l)) for l, w in zip(langs.to_pylist(), words.to_pylist()))
-        return np.append(np.uint64(0), np.fromiter(own, np.uint64, len(words)))
+        return np.append(np.uint64(0), byte_hashes(words) + byte_hashes(langs) * HASH_BASE)
 
     def hashed(shortest: int, upto: int, found: object, known: int) -> DataFrame:
         """Hashes of the phrases of ``shortest`` to ``upto`` words that are frequent by the sum of their hash."""

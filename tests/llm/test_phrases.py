@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanlens.llm import phrases
@@ -72,3 +73,17 @@ def test_extension_finds_the_rows_of_every_phrase():
     want = Counter(tuple(w) for k in range(1, 6) for i in range(len(ids) - k + 1) if 0 not in (w := ids[i:i + k].tolist()))
     found = {tuple(w): n for p in phrases.count_phrases(ids, 5, np.zeros(6, np.uint64)) for w, n in zip(p.ids.tolist(), p.n.tolist()) if n}
     assert found == want
+
+
+def test_hashes_depend_on_the_whole_string_only():
+    words = pa.array([b"", b"a", b"aa", b"ab", b"ba", b"\x00", b"", b"a", "ß".encode()])
+    found = phrases.byte_hashes(words)
+    assert len(set(found.tolist())) == len(set(words.to_pylist()))
+    assert (found[3:8] == phrases.byte_hashes(words.slice(3, 5))).all()
+
+
+def test_numbering_equals_sorting():
+    values = np.array([7, 3, 3, 9, 0])
+    for many in (10, 1000):
+        for got, want in zip(phrases.numbered(values, many), np.unique(values, return_inverse=True)):
+            assert (got == want).all()
