@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import association as A
 from loanlens.operators import sampling as SA
 from loanlens.operators import treeshap
+from loanlens.operators.forests import shortened
 from loanlens.operators.boosting import Settings, best_length, fit_folds, probabilities
 from loanlens.operators.neighbors import knn
 from loanlens.operators.oversample import smote
@@ -179,6 +180,31 @@ def test_search_returns_its_cheapest_trial_and_shares_folds(spark):
         assert len(trials) == 3 and found["best"]["cost"] == min(t.cost for t in trials)
 
 
+def test_forests_of_all_trials_come_from_one_fit_per_fold(spark, monkeypatch):
+    df, work, fitted = _small_labelled(spark), tempfile.mkdtemp(dir="/tmp"), []
+    monkeypatch.setattr(modeling.ML, "fit", lambda *args, **more: fitted.append(args[3]) or fit(*args, **more))
+    data = modeling.search_data(df.filter("SK_ID_CURR % 5 > 0"), df.filter("SK_ID_CURR % 5 = 0"), ["x", "y"], work)
+    found = modeling.tune(data, "forest", 4, f"{work}/forest")
+    trials = spark.read.parquet(f"{work}/forest/trials").collect()
+    assert len(trials) == 4 and found["best"]["cost"] == min(t.cost for t in trials)
+    assert len(fitted) == modeling.FOLDS + 1
+
+
+def test_a_shortened_tree_scores_like_one_grown_so(spark, tmp_path):
+    df = _small_labelled(spark).coalesce(1).cache()
+    trees = {}
+    for depth in (2, 8):
+        model = fit(df, ["x", "y"], "tree", {"maxDepth": depth, "minInstancesPerNode": 1})
+        model.stages[-1].write().save(f"{tmp_path}/{depth}")
+        trees[depth] = score(model, df, ["SK_ID_CURR"]).orderBy("SK_ID_CURR").toPandas()["proba"].to_numpy()
+    nodes = spark.read.parquet(f"{tmp_path}/8/data")
+    nodes.selectExpr("0 AS treeID", "struct(*) AS nodeData").write.parquet(f"{tmp_path}/forest/data")
+    [tree] = treeshap.forest_trees(spark, f"{tmp_path}/forest")
+    x = df.orderBy("SK_ID_CURR").select("x", "y").toPandas().to_numpy()
+    for depth, want in trees.items():
+        assert np.allclose(treeshap.predict([shortened(tree, depth)], x), want)
+
+
 def test_class_weights_change_the_scores(spark):
     df = with_weights(_small_labelled(spark))
     mean = lambda **more: score(fit(df, ["x", "y"], "logistic", {"C": 1.0}, **more), df, []).agg(F.avg("proba")).first()[0]
