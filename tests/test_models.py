@@ -258,3 +258,12 @@ def test_blocks_share_the_growing_of_trees(spark, folds_of_noisy_rows):
                  for n in (1000, 80))
     for a, b in zip(one, many):
         assert a.areas == b.areas and all((s.feature == t.feature).all() and (s.cut == t.cut).all() for s, t in zip(a.trees, b.trees))
+
+
+def test_more_trees_need_no_more_jobs_where_a_block_holds_all_rows(spark, folds_of_noisy_rows):
+    jobs = []
+    for patience in (2, 12):
+        spark.sparkContext.setJobGroup(f"patience {patience}", "")
+        fit_folds(folds_of_noisy_rows, ["a", "b"], tempfile.mkdtemp(dir="/tmp") + "/new", Settings(depth=2), folds=3, patience=patience)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"patience {patience}")))
+    assert jobs[0] == jobs[1] > 0
