@@ -15,6 +15,7 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -151,12 +152,15 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has."""
         words = split_words(texts, SPACES, lower=False, cut=LETTER_THEN_MARK)
-        own = words.dictionary.to_pylist()
+        own = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self._forget()
-        if new := [w for w in own if w not in self.known]:
-            self._learn(new)
-        word = np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))[words.codes]
+        number = np.fromiter(map(self.known.get, own, repeat(-1)), np.int64, len(own))
+        if len(new := np.flatnonzero(number < 0)):
+            unknown = [own[i] for i in new]
+            self._learn(unknown)
+            number[new] = list(map(self.known.__getitem__, unknown))
+        word = number[words.codes]
         start, n = (np.cumsum(self.size) - self.size)[word], self.size[word]
         ids = self.ids[np.arange(int(n.sum())) + np.repeat(start - np.cumsum(n) + n, n)]
         return ids, np.bincount(words.text, weights=n, minlength=len(texts)).astype(np.int64)
