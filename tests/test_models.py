@@ -14,7 +14,7 @@ from loanlens.operators.neighbors import knn
 from loanlens.operators.oversample import smote
 from loanlens.plans import modeling
 from loanlens.operators.sampling import with_weights
-from loanlens.operators.models import fit, score
+from loanlens.operators.models import DEFAULTS, classifier, fit, score
 from tests.knn_reference import brute_force_knn
 
 
@@ -267,3 +267,7 @@ def test_more_trees_need_no_more_jobs_where_a_block_holds_all_rows(spark, folds_
         fit_folds(folds_of_noisy_rows, ["a", "b"], tempfile.mkdtemp(dir="/tmp") + "/new", Settings(depth=2), folds=3, patience=patience)
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"patience {patience}")))
     assert jobs[0] == jobs[1] > 0
+
+
+def test_forests_store_the_nodes_of_rows(spark):
+    assert classifier("forest", DEFAULTS["forest"], 0).getCacheNodeIds()
