@@ -81,13 +81,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def control_totals(table: DataFrame, name: str) -> DataFrame:
     """One row per column: its type, rows, filled and distinct values, and the sum of its numbers or text lengths."""
-    own = lambda f: F.col(f"`{f.name}`") + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`")
-    values = F.array(*[F.struct(F.lit(i).alias("at"), own(f).cast("string").alias("value")) for i, f in enumerate(table.schema.fields)])
-    counts = table.select(F.explode(values).alias("v")).groupBy("v.at", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    # Values keep their type: turning every number into text and back would cost more than counting it.
+    def typed(i: int, f: T.StructField) -> Column:
+        kind = {T.StringType: "string", T.DoubleType: "double"}.get(type(f.dataType), "bigint")
+        return F.struct(F.lit(i).alias("at"), *[(col(f.name) if k == kind else F.lit(None)).cast(k).alias(k) for k in ("bigint", "double", "string")])
+
+    values = F.array(*[typed(i, f) for i, f in enumerate(table.schema.fields)])
+    counts = table.select(F.explode(values).alias("v")).groupBy("v.at", "v.bigint", "v.double", "v.string").agg(F.count(F.lit(1)).alias("n"))
     kinds = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)]
     kinds = table.sparkSession.createDataFrame(kinds, "at int, column_name string, data_type string")
-    size = F.when(F.col("data_type") == "string", F.length("value").cast("double")).otherwise(F.expr("try_cast(value AS DOUBLE)"))
-    filled = F.col("value").isNotNull()
+    size = F.coalesce(F.col("bigint").cast("double"), "double", F.length("string").cast("double"))
+    filled = size.isNotNull()
     found = kinds.join(counts, "at", "left").groupBy("column_name", "data_type").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("n_filled"),
         F.count_if(filled).alias("n_distinct"), F.coalesce(F.sum(size * F.col("n")), F.lit(0.0)).alias("total"))

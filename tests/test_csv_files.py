@@ -48,3 +48,13 @@ def test_control_totals(spark):
     found = {r.column_name: tuple(r)[2:] for r in control_totals(spark.createDataFrame(rows, SCHEMA), "t").collect()}
     assert found == {"id": ("bigint", 4, 3, 2, 4.0), "amount": ("double", 4, 4, 2, 1.0), "note": ("string", 4, 3, 2, 7.0)}
     assert {r.n_rows for r in control_totals(spark.createDataFrame([], SCHEMA), "t").collect()} == {0}
+
+
+def test_control_totals_count_numbers_as_numbers(spark, capsys):
+    rows = [(2**53, 0.0, "é"), (2**53 + 1, -0.0, ""), (None, 0.5, None), (2**53, None, "é")]
+    totals = control_totals(spark.createDataFrame(rows, "a bigint, b double, c string"), "made_up")
+    found = {r["column_name"]: tuple(r)[3:] for r in totals.collect()}
+    assert found == {"a": (4, 3, 2, 3.0 * 2**53), "b": (4, 3, 2, 0.5), "c": (4, 3, 2, 2.0)}
+    capsys.readouterr()
+    totals.explain()
+    assert "as string" not in capsys.readouterr().out
