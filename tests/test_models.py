@@ -46,6 +46,14 @@ def test_self_knn_excludes_self(spark):
     assert got == want
 
 
+def test_knn_keeps_no_candidates_that_cannot_settle_a_query(spark):
+    pts, work = spark.createDataFrame(_points(spark, 300, 1), "pid long, a double, b double, c double"), tempfile.mkdtemp(dir="/tmp")
+    knn(pts, pts.withColumnRenamed("pid", "qid"), ["a", "b", "c"], 5, work, exclude_self=True)
+    kept = spark.read.parquet(f"{work}/level0/top").join(spark.read.parquet(f"{work}/level0/pending"), "qid", "right")
+    counts = [r.n for r in kept.groupBy("qid").agg(F.count("pid").alias("n")).collect()]
+    assert counts and max(counts) < 5
+
+
 def test_smote_balances_and_interpolates(spark):
     rng = np.random.default_rng(5)
     rows = [(i, 1 if i < 12 else 0, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(80, 2)))]
@@ -170,6 +178,16 @@ def test_synthetic_keys_avoid_the_holdout(spark):
     assert p.train.filter("synthetic").count() > 50 and len(keys) == len(set(keys))
 
 
+def test_fill_strategies_share_one_split(spark, monkeypatch):
+    df, splits, split = _small_labelled(spark), [], SA.stratified_split
+    gaps = df.withColumn("y", F.when(F.col("SK_ID_CURR") % 7 > 0, F.col("y")))
+    monkeypatch.setattr(modeling, "labelled_features", lambda *_: (gaps, ["x", "y"]))
+    monkeypatch.setattr(modeling.SA, "stratified_split", lambda *args: splits.append(args) or split(*args))
+    found = modeling.imputation_comparison(spark, "").collect()
+    assert [r.strategy for r in found] == ["mean", "median", "mode"] and sum(r.chosen for r in found) == 1
+    assert min(r.accuracy for r in found) > 0.5 and len(splits) == 1
+
+
 def test_search_returns_its_cheapest_trial_and_shares_folds(spark):
     df = _small_labelled(spark)
     work = tempfile.mkdtemp(dir="/tmp")
